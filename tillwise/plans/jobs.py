@@ -7,12 +7,20 @@ Every function returns a lazy DataFrame over the whole tables in ``base``
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillwise.functions.text import extract_answer
 from tillwise.operators import dimensional as dm
+from tillwise.operators import generation as gen
+from tillwise.operators import reports as rp
+from tillwise.operators import retrieval as rt
 from tillwise.operators import marts as mv
 from tillwise.operators import quality as dq
 from tillwise.operators import scoring as fr
+from tillwise.operators.generation import ModelFactory, template_model
+from tillwise.operators.knn import knn_join
 from tillwise.plans.model import RetailModel
+from tillwise.sources.tables import read_table
 
 
 def _model(spark: SparkSession, base: str) -> RetailModel:
@@ -240,3 +248,125 @@ def return_anomaly_scores(spark: SparkSession, base: str) -> DataFrame:
 
 def flagged_customers(spark: SparkSession, base: str) -> DataFrame:
     return fr.flag_customers(_model(spark, base).return_anomaly_scores)
+
+
+# KPIs
+
+
+def revenue_kpis(spark: SparkSession, base: str) -> DataFrame:
+    m = _model(spark, base)
+    return rp.revenue_kpis(m.mv_monthly_revenue_by_region, m.mv_segment_profitability)
+
+
+def vendor_kpis(spark: SparkSession, base: str) -> DataFrame:
+    return rp.vendor_kpis(_model(spark, base).mv_vendor_product_performance)
+
+
+def inventory_kpis(spark: SparkSession, base: str) -> DataFrame:
+    return rp.inventory_kpis(_model(spark, base).mv_product_return_impact)
+
+
+# Text generation
+
+
+def generate_text(spark: SparkSession, base: str, model_factory: ModelFactory = template_model) -> DataFrame:
+    """One model reply per shopper question, failures captured as text."""
+    questions = read_table(spark, base, "shopper_questions").where(F.col("question").isNotNull())
+    return gen.generate_text(questions, "question", model_factory, keep=["question_id"], out="response")
+
+
+def extract_answers(spark: SparkSession, base: str) -> DataFrame:
+    """The answer text of every raw model reply."""
+    replies = read_table(spark, base, "model_replies")
+    return replies.select("reply_id", extract_answer(F.col("reply")).alias("answer"))
+
+
+# Retrieval
+
+
+def _corpus(m: RetailModel) -> DataFrame:
+    docs = rt.product_documents(m.dim_products, rt.product_rollup(m.mv_slow_moving_products))
+    regions = rt.product_region_documents(m.mv_slow_moving_products)
+    vendors = rt.vendor_documents(m.mv_return_rate_by_vendor)
+    return rt.build_corpus(docs, regions, vendors)
+
+
+def product_rollup(spark: SparkSession, base: str) -> DataFrame:
+    return rt.product_rollup(_model(spark, base).mv_slow_moving_products)
+
+
+def product_documents(spark: SparkSession, base: str) -> DataFrame:
+    m = _model(spark, base)
+    return rt.product_documents(m.dim_products, rt.product_rollup(m.mv_slow_moving_products))
+
+
+def product_region_documents(spark: SparkSession, base: str) -> DataFrame:
+    return rt.product_region_documents(_model(spark, base).mv_slow_moving_products)
+
+
+def vendor_documents(spark: SparkSession, base: str) -> DataFrame:
+    return rt.vendor_documents(_model(spark, base).mv_return_rate_by_vendor)
+
+
+def retrieval_corpus(spark: SparkSession, base: str) -> DataFrame:
+    return _corpus(_model(spark, base))
+
+
+def embed_corpus(spark: SparkSession, base: str, encoder_factory: rt.EncoderFactory = rt.hashing_encoder) -> DataFrame:
+    return rt.embed(_corpus(_model(spark, base)), "text", encoder_factory).select("doc_id", "embedding")
+
+
+def knn_search(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """Exact nearest neighbours of every stored vector among the others."""
+    vectors = read_table(spark, base, "embeddings")
+    return knn_join(vectors, vectors, "vec_id", "vec_id", k=k, exclude_same_id=True)
+
+
+def _contexts(spark: SparkSession, base: str, encoder_factory: rt.EncoderFactory) -> DataFrame:
+    corpus = rt.embed(_corpus(_model(spark, base)), "text", encoder_factory)
+    questions = read_table(spark, base, "shopper_questions")
+    return rt.assemble_context(rt.retrieve(questions, corpus, encoder_factory))
+
+
+def retrieval_context(spark: SparkSession, base: str, encoder_factory: rt.EncoderFactory = rt.hashing_encoder) -> DataFrame:
+    return _contexts(spark, base, encoder_factory)
+
+
+def product_qa(
+    spark: SparkSession,
+    base: str,
+    encoder_factory: rt.EncoderFactory = rt.hashing_encoder,
+    model_factory: ModelFactory = template_model,
+) -> DataFrame:
+    """Answer every shopper question from its five nearest documents."""
+    questions = read_table(spark, base, "shopper_questions")
+    return rt.qa_history(questions, _contexts(spark, base, encoder_factory), model_factory)
+
+
+# Reports
+
+
+def dq_audit_report(spark: SparkSession, base: str, model_factory: ModelFactory = template_model) -> DataFrame:
+    return rp.dq_audit_report(issue_summary(spark, base), model_factory)
+
+
+def fraud_investigation_report(spark: SparkSession, base: str, model_factory: ModelFactory = template_model) -> DataFrame:
+    return rp.flagged_return_customers(_model(spark, base).return_anomaly_scores, model_factory)
+
+
+def executive_insights(spark: SparkSession, base: str, model_factory: ModelFactory = template_model) -> DataFrame:
+    m = _model(spark, base)
+    payloads = rp.insight_payloads(
+        rp.revenue_kpis(m.mv_monthly_revenue_by_region, m.mv_segment_profitability),
+        rp.vendor_kpis(m.mv_vendor_product_performance),
+        rp.inventory_kpis(m.mv_product_return_impact),
+    )
+    return rp.ai_business_insights(payloads, model_factory)
+
+
+def region_assessments(spark: SparkSession, base: str, model_factory: ModelFactory = template_model) -> DataFrame:
+    return rp.region_assessments(_model(spark, base).mv_monthly_revenue_by_region, model_factory)
+
+
+def vendor_recommendations(spark: SparkSession, base: str, model_factory: ModelFactory = template_model) -> DataFrame:
+    return rp.vendor_recommendations(_model(spark, base).mv_return_rate_by_vendor, model_factory)

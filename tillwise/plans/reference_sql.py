@@ -632,6 +632,59 @@ SLOW_MOVERS_SQL = _statement(
     "FROM mv_slow_moving_products WHERE is_slow_moving"
 )
 
+REVENUE_KPIS_SQL = _statement(
+    f"SELECT t.*, r.by_region, g.by_segment FROM (SELECT {_sum2('total_revenue')} AS grand_total_revenue, "
+    f"{_sum2('total_profit')} AS grand_total_profit, CAST(sum(total_quantity) AS BIGINT) AS grand_total_units, "
+    "CAST(sum(order_count) AS BIGINT) AS grand_total_orders FROM mv_monthly_revenue_by_region) t, "
+    "(SELECT coalesce(list({'region': region, 'revenue': revenue, 'profit': profit} ORDER BY region), []) AS by_region FROM "
+    f"(SELECT region, {_sum2('total_revenue')} AS revenue, {_sum2('total_profit')} AS profit FROM mv_monthly_revenue_by_region "
+    "GROUP BY region)) r, "
+    "(SELECT coalesce(list({'segment': segment, 'revenue': revenue, 'margin': margin} ORDER BY segment), []) AS by_segment FROM "
+    f"(SELECT segment, {_sum2('total_revenue')} AS revenue, {_mean2('profit_margin_pct')} AS margin "
+    "FROM mv_segment_profitability GROUP BY segment)) g"
+)
+VENDOR_KPIS_SQL = _statement(
+    "SELECT vendor, CAST(round(s, 2) AS DOUBLE) AS total_sales, total_returns, total_refunded, "
+    f"{_half_up('total_returns', 'greatest(s, 1)', 2, 100)} AS return_rate FROM ("
+    f"SELECT vendor_name AS vendor, sum({_dec('total_sales')}) AS s, CAST(sum(return_count) AS BIGINT) AS total_returns, "
+    f"{_sum2('total_allocated_refund')} AS total_refunded FROM mv_vendor_product_performance GROUP BY 1)"
+)
+INVENTORY_KPIS_SQL = _statement(
+    f"SELECT count(*) AS total_product_region_combos, {_sum2('total_return_cost')} AS total_return_cost, "
+    f"{_mean2('avg_return_cost')} AS avg_return_cost, (SELECT coalesce(list({{'product': product_name, 'region': region, "
+    "'return_cost': total_return_cost, 'return_lines': return_line_count} ORDER BY total_return_cost DESC NULLS LAST, "
+    "product_id, region), []) FROM (SELECT * FROM mv_product_return_impact ORDER BY total_return_cost DESC NULLS LAST, "
+    "product_id, region LIMIT 5)) AS top_5_return_cost_products FROM mv_product_return_impact"
+)
+_TEXT_BLOCK = (
+    "json_type(e, '$.type') = 'VARCHAR' AND json_extract_string(e, '$.type') = 'text' "
+    "AND json_type(e, '$.text') = 'VARCHAR'"
+)
+EXTRACT_ANSWERS_SQL = (
+    "SELECT reply_id, CASE WHEN reply IS NULL THEN NULL "
+    "WHEN json_valid(reply) AND json_type(reply) = 'ARRAY' THEN coalesce(json_extract_string("
+    f"list_filter(CAST(json_extract(reply, '$[*]') AS JSON[]), lambda e: {_TEXT_BLOCK})[1], '$.text'), reply) "
+    "ELSE reply END AS answer FROM model_replies"
+)
+PRODUCT_ROLLUP_SQL = _statement(
+    f"SELECT product_id, {_sum2('total_sales')} AS total_sales, CAST(sum(total_quantity) AS BIGINT) AS total_quantity, "
+    f"CAST(sum(order_count) AS BIGINT) AS total_orders, {_sum2('coalesce(total_profit, 0)')} AS total_profit, "
+    "list_sort(list_distinct(list(region))) AS regions, bool_or(is_slow_moving) AS is_slow_anywhere "
+    "FROM mv_slow_moving_products GROUP BY product_id"
+)
+KNN_SEARCH_SQL = (
+    "SELECT query_id, CAST(rank AS INTEGER) AS rank, neighbor_id, distance FROM ("
+    "SELECT a.vec_id AS query_id, b.vec_id AS neighbor_id, "
+    "list_reduce(list_transform(range(1, len(a.embedding) + 1), lambda i: "
+    "(CAST(a.embedding[i] AS DOUBLE) - CAST(b.embedding[i] AS DOUBLE)) * (CAST(a.embedding[i] AS DOUBLE) - CAST(b.embedding[i] AS DOUBLE))), "
+    "lambda x, y: x + y) AS distance, "
+    "row_number() OVER (PARTITION BY a.vec_id ORDER BY distance, b.vec_id) AS rank "
+    "FROM embeddings a JOIN embeddings b ON a.vec_id <> b.vec_id AND len(a.embedding) = len(b.embedding) "
+    "WHERE a.embedding IS NOT NULL AND b.embedding IS NOT NULL "
+    "AND NOT list_bool_or(list_transform(a.embedding, lambda x: x IS NULL)) "
+    "AND NOT list_bool_or(list_transform(b.embedding, lambda x: x IS NULL))) WHERE rank <= 5"
+)
+
 #: Reference statement per job name.
 REFERENCE_SQL: dict[str, str] = {
     "clean_customers": CLEAN_CUSTOMERS_SQL,
@@ -676,6 +729,14 @@ REFERENCE_SQL: dict[str, str] = {
     "vendor_return_ranking": VENDOR_RETURN_RANKING_SQL,
     "top_return_cost_products": TOP_RETURN_COST_PRODUCTS_SQL,
     "slow_movers": SLOW_MOVERS_SQL,
+    "slow_moving_products_approx": MV_SLOW_MOVING_PRODUCTS_SQL,
+    "fraud_thresholds_approx": FRAUD_THRESHOLDS_SQL,
+    "revenue_kpis": REVENUE_KPIS_SQL,
+    "vendor_kpis": VENDOR_KPIS_SQL,
+    "inventory_kpis": INVENTORY_KPIS_SQL,
+    "extract_answers": EXTRACT_ANSWERS_SQL,
+    "product_rollup": PRODUCT_ROLLUP_SQL,
+    "knn_search": KNN_SEARCH_SQL,
 }
 
 #: Columns whose values are open (hash keys, run times): compare presence and type only.
