@@ -18,7 +18,7 @@ from tillwise.operators import entities as en
 from tillwise.operators import marts as mv
 from tillwise.operators import quality as dq
 from tillwise.operators import scoring as fr
-from tillwise.sources.tables import read_raw
+from tillwise.sources.tables import read_raw, read_table
 
 
 class RetailModel:
@@ -35,11 +35,22 @@ class RetailModel:
         base: str | None,
         raw: dict[str, DataFrame] | None = None,
         buckets: int = dm.HOT_KEY_BUCKETS,
+        silver: str | None = None,
     ):
         self.spark = spark
         self.base = base
         self._raw = dict(raw or {})
         self.buckets = buckets
+        self.silver = silver
+
+    def _stored(self, layer: str | None, name: str) -> DataFrame | None:
+        return read_table(self.spark, layer, name) if layer else None
+
+    def preload(self, layer: str, names: tuple[str, ...]) -> "RetailModel":
+        """Use the tables ``names`` as written under ``layer`` instead of recomputing them."""
+        for name in names:
+            self.__dict__[name] = read_table(self.spark, layer, name)
+        return self
 
     # Silver
 
@@ -54,6 +65,9 @@ class RetailModel:
 
     def clean(self, entity: str, keep_row_id: bool = True) -> DataFrame:
         recipe = en.BY_NAME[entity]
+        stored = self._stored(self.silver, recipe.clean_table)
+        if stored is not None:
+            return stored.select(*recipe.columns, *(["_row_id"] if keep_row_id else []))
         return en.clean(self.raw(recipe.raw_table), recipe, keep_row_id=keep_row_id)
 
     def clean_public(self, entity: str) -> DataFrame:

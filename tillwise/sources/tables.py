@@ -72,3 +72,16 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def try_read_parquet(spark: SparkSession, path: str, **options: str) -> DataFrame | None:
+    """The Parquet data at ``path``, or None when nothing has been written there yet."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        reader = spark.read
+        for k, v in options.items():
+            reader = reader.option(k, v)
+        return reader.parquet(path)
+    except AnalysisException:
+        return None
