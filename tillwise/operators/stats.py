@@ -65,7 +65,7 @@ def discrete_percentile(
     cum = with_below.withColumn("_cum", F.col("_below") + F.sum("_c").over(running))
     reached = cum.where(F.col("_cum") >= F.col("_k"))
     result = reached.groupBy(*keys) if keys else reached.groupBy()
-    return result.agg(F.min("_v").alias(out))
+    return result.agg(F.min("_v").alias(out)).where(F.col(out).isNotNull())
 
 
 def _join_small(big: DataFrame, small: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -81,7 +81,7 @@ def approx_percentile(
     """Approximate ``p``-percentile per group in one pass (rank error at most 1/accuracy)."""
     rows = df.where(F.col(value).isNotNull())
     grouped = rows.groupBy(*by) if by else rows.groupBy()
-    return grouped.agg(F.percentile_approx(value, float(p), accuracy).alias(out))
+    return grouped.agg(F.percentile_approx(value, float(p), accuracy).alias(out)).where(F.col(out).isNotNull())
 
 
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
