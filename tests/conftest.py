@@ -22,6 +22,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    here = os.path.dirname(os.path.abspath(__file__))
+    paths = [here, os.path.dirname(here), os.environ.get("PYTHONPATH", "")]
+    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in paths if p)
     work = tempfile.mkdtemp(prefix="tillwise-tests-")
     session = (
         SparkSession.builder.master("local[8]")
