@@ -74,24 +74,16 @@ def standardize(col: Column, synonyms: Mapping[str, str], fold_case: bool) -> Co
     return expr.otherwise(trimmed)
 
 
-_PATTERN_PARTS = {
-    "yyyy": ("year", r"(\d{4})"),
-    "MM": ("month", r"(\d{2})"),
-    "dd": ("day", r"(\d{2})"),
-    "HH": ("hour", r"(\d{2})"),
-    "mm": ("minute", r"(\d{2})"),
-    "ss": ("second", r"(\d{2})"),
-}
-
-
-def _pattern_regex(pattern: str) -> tuple[str, list[str]]:
-    """Translate a datetime pattern such as ``MM/dd/yyyy HH:mm`` to a full-match regex."""
-    regex, fields, i = "^", [], 0
+_PATTERN_TOKENS = {"yyyy": r"\d{4}", "MM": r"\d{2}", "dd": r"\d{2}", "HH": r"\d{2}", "mm": r"\d{2}", "ss": r"\d{2}"}
+
+
+def _pattern_regex(pattern: str) -> str:
+    """A full-match regex for text written exactly in ``pattern`` (every field at full width)."""
+    regex, i = "^", 0
     while i < len(pattern):
-        for token, (field, group) in _PATTERN_PARTS.items():
+        for token, group in _PATTERN_TOKENS.items():
             if pattern.startswith(token, i):
                 regex += group
-                fields.append(field)
                 i += len(token)
                 break
         else:
@@ -102,7 +94,7 @@ def _pattern_regex(pattern: str) -> tuple[str, list[str]]:
             else:
                 regex += re.escape(pattern[i])
                 i += 1
-    return regex + "$", fields
+    return regex + "$"
 
 
 def parse_timestamp_exact(col: Column, pattern: str) -> Column:
@@ -110,22 +102,11 @@ def parse_timestamp_exact(col: Column, pattern: str) -> Column:
 
     Every field must have its full width (``3/4/2017`` does not match
     ``MM/dd/yyyy``) and name a real date and time (``02/30/2017`` gives
-    null). The result does not depend on the session time zone.
+    null). The text is read as UTC, so the result does not depend on the
+    session time zone.
     """
-    regex, fields = _pattern_regex(pattern)
-    parts = {f: F.regexp_extract(col, regex, i + 1).cast("int") for i, f in enumerate(fields)}
-    zero = F.lit(0)
-    second = parts.get("second", zero)
-    ts = F.try_make_timestamp(
-        parts["year"],
-        parts["month"],
-        parts["day"],
-        parts.get("hour", zero),
-        parts.get("minute", zero),
-        second,
-        F.lit("UTC"),
-    )
-    return F.when(col.rlike(regex) & (second < 60), ts)
+    utc = F.try_to_timestamp(F.concat(col, F.lit(" +0000")), F.lit(f"{pattern} Z"))
+    return F.when(col.rlike(_pattern_regex(pattern)), utc)
 
 
 def to_timestamp_any(col: Column, patterns: Sequence[str]) -> Column:

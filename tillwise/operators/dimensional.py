@@ -346,6 +346,7 @@ def sales_star(sales: DataFrame, customers: DataFrame, products: DataFrame, vend
     p = products.select("product_sk", F.col("product_id").alias("_pid"), "product_name", "brand", "category")
     v = vendors.select("vendor_sk", F.col("vendor_id").alias("_vid"), "vendor_name")
     d = dates.select(F.col("date_sk").alias("order_date_sk"), F.col("year"), F.col("month"))
+    # The calendar is bounded (at most 366 rows a year), so it is broadcast.
     star = (
         sales.join(c, "customer_sk")
         .join(p, "product_sk")

@@ -10,7 +10,7 @@ Revenue counts every order status and refunds every return status.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.numeric import mean_r, money, money_sum, ratio_half_up, round_half_up, sum_r
@@ -30,11 +30,14 @@ def _customers(customers: DataFrame, *cols: str) -> DataFrame:
     return customers.select("customer_sk", *cols)
 
 
-def mv_revenue_by_region(sales: DataFrame, customers: DataFrame, dates: DataFrame) -> DataFrame:
-    """Monthly orders, sales, profit, units and customers per customer region (natural keys)."""
+def mv_revenue_by_region(sales: DataFrame, customers: DataFrame, dates: DataFrame | None = None) -> DataFrame:
+    """Monthly orders, sales, profit, units and customers per customer region (natural keys).
+
+    The calendar spans every order date by construction, so its attributes
+    are derived from the order date itself rather than joined.
+    """
     c = customers.select("customer_id", "region")
-    d = dates.select(F.col("date_key").alias("order_date_key"), "year", "month", "month_name")
-    joined = sales.join(c, "customer_id").join(F.broadcast(d), "order_date_key")
+    joined = _with_calendar(sales.join(c, "customer_id"))
     return joined.groupBy(*MONTH_GRAIN).agg(
         F.count_distinct("order_id").alias("order_count"),
         sum_r("sales").alias("total_sales"),
@@ -44,11 +47,10 @@ def mv_revenue_by_region(sales: DataFrame, customers: DataFrame, dates: DataFram
     )
 
 
-def mv_monthly_revenue_by_region(sales: DataFrame, customers: DataFrame, dates: DataFrame) -> DataFrame:
+def mv_monthly_revenue_by_region(sales: DataFrame, customers: DataFrame, dates: DataFrame | None = None) -> DataFrame:
     """Monthly revenue per customer region on surrogate keys; average value is per line."""
     c = _customers(customers, "region")
-    d = dates.select(F.col("date_sk").alias("order_date_sk"), "year", "month", "month_name")
-    joined = sales.join(c, "customer_sk").join(F.broadcast(d), "order_date_sk")
+    joined = _with_calendar(sales.join(c, "customer_sk"))
     return joined.groupBy(*MONTH_GRAIN).agg(
         F.count_distinct("order_id").alias("order_count"),
         sum_r("sales").alias("total_revenue"),
@@ -292,11 +294,12 @@ def revenue_by_region(sales: DataFrame, customers: DataFrame, dates: DataFrame |
     """Total sales per customer region, largest first; optionally within one order year."""
     joined = sales.join(_customers(customers, "region"), "customer_sk")
     if year is not None:
-        d = dates.select(F.col("date_sk").alias("order_date_sk"), "year")
-        joined = joined.join(F.broadcast(d), "order_date_sk").where(F.col("year") == F.lit(year))
+        joined = _with_calendar(joined).where(F.col("year") == F.lit(year))
     per_region = joined.groupBy("region").agg(sum_r("sales").alias("total_sales"))
-    # Regions are validated against five labels, so this ranking is tiny.
-    return with_position(per_region, [F.desc("total_sales"), F.asc("region")])
+    # Regions are validated against five labels, so this ranking window is tiny.
+    return per_region.withColumn(
+        "position", F.row_number().over(Window.orderBy(F.desc("total_sales"), F.asc("region"))).cast("int")
+    )
 
 
 def top_customers_by_spend(sales: DataFrame, customers: DataFrame, n: int = 10) -> DataFrame:
@@ -348,7 +351,9 @@ def top_refund_customers(returns: DataFrame, customers: DataFrame, n: int = 10)
 
 def vendor_return_ranking(vendor_rates: DataFrame) -> DataFrame:
     """Vendors ranked by the share of their orders that were returned."""
-    ranked = with_position(vendor_rates, [F.desc("return_rate_pct"), F.asc("vendor_name"), F.asc("vendor_id")])
+    # The vendor list is a small reference table, so one ranking window suffices.
+    order = Window.orderBy(F.desc("return_rate_pct"), F.asc("vendor_name"), F.asc("vendor_id"))
+    ranked = vendor_rates.withColumn("position", F.row_number().over(order).cast("int"))
     return ranked.select("vendor_id", "vendor_name", "total_orders", "return_order_count", "return_rate_pct", "position")
 
 

@@ -70,17 +70,26 @@ def quantile_thresholds(profiles: DataFrame, approximate: bool = False) -> DataF
     least 75% of customers at or below it); the approximate form a one-pass
     sketch for very many customers.
     """
+    metrics = profiles.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("count").alias("metric"), F.col("total_returns").cast("double").alias("value")),
+                F.struct(F.lit("refund").alias("metric"), F.col("total_refund_value").cast("double").alias("value")),
+                F.struct(F.lit("avg").alias("metric"), F.col("avg_refund_per_return").cast("double").alias("value")),
+            )
+        ).alias("m")
+    ).select("m.metric", "m.value")
     pct = approx_percentile if approximate else discrete_percentile
-    parts = [
-        pct(profiles, "total_returns", 0.75, out="_count"),
-        pct(profiles, "total_refund_value", 0.75, out="refund_threshold"),
-        pct(profiles, "avg_refund_per_return", 0.75, out="avg_refund_threshold"),
-    ]
-    row = parts[0].crossJoin(parts[1]).crossJoin(parts[2])
-    return row.select(
-        F.greatest(F.col("_count").cast("double"), F.lit(float(MIN_COUNT_THRESHOLD))).alias("count_threshold"),
-        F.col("refund_threshold").cast("double").alias("refund_threshold"),
-        F.col("avg_refund_threshold").cast("double").alias("avg_refund_threshold"),
+    p75 = pct(metrics, "value", 0.75, by=["metric"], out="p75")
+
+    def pick(metric: str) -> Column:
+        return F.max(F.when(F.col("metric") == F.lit(metric), F.col("p75")))
+
+    row = p75.agg(pick("count").alias("_count"), pick("refund").alias("_refund"), pick("avg").alias("_avg"))
+    return row.where(F.col("_count").isNotNull()).select(
+        F.greatest(F.col("_count"), F.lit(float(MIN_COUNT_THRESHOLD))).alias("count_threshold"),
+        F.col("_refund").alias("refund_threshold"),
+        F.col("_avg").alias("avg_refund_threshold"),
     )
 
 

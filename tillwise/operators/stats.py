@@ -53,19 +53,17 @@ def discrete_percentile(
         F.col("_bracket")[1].alias("_hi"),
     )
     bounded = _join_small(rows, stats, keys)
-    below = (bounded.where(F.col("_v") < F.col("_lo")).groupBy(*keys) if keys else bounded.where(F.col("_v") < F.col("_lo")).groupBy()).agg(
-        F.count(F.lit(1)).alias("_below")
+    # One aggregate: rows below the bracket collapse into one count per group
+    # (a null value sorts first); rows inside keep their value; rows above drop.
+    tagged = bounded.where(F.col("_v") <= F.col("_hi")).select(
+        *keys, "_k", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_val")
     )
-    inside = bounded.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-    counts = inside.groupBy(*keys, "_v", "_k").agg(F.count(F.lit(1)).alias("_c"))
-    with_below = _join_small(counts, below, keys, how="left").withColumn(
-        "_below", F.coalesce(F.col("_below"), F.lit(0))
-    )
-    running = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    cum = with_below.withColumn("_cum", F.col("_below") + F.sum("_c").over(running))
-    reached = cum.where(F.col("_cum") >= F.col("_k"))
+    counts = tagged.groupBy(*keys, "_k", "_val").agg(F.count(F.lit(1)).alias("_c"))
+    running = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("_val")).rowsBetween(Window.unboundedPreceding, 0)
+    cum = counts.withColumn("_cum", F.sum("_c").over(running))
+    reached = cum.where((F.col("_cum") >= F.col("_k")) & F.col("_val").isNotNull())
     result = reached.groupBy(*keys) if keys else reached.groupBy()
-    return result.agg(F.min("_v").alias(out)).where(F.col(out).isNotNull())
+    return result.agg(F.min("_val").alias(out)).where(F.col(out).isNotNull())
 
 
 def _join_small(big: DataFrame, small: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

@@ -20,7 +20,7 @@ from tillwise.operators import scoring as fr
 from tillwise.operators.generation import ModelFactory, template_model
 from tillwise.operators.knn import knn_join
 from tillwise.plans.model import RetailModel
-from tillwise.sources.tables import read_table
+from tillwise.sources.tables import materialize, read_table
 
 
 def _model(spark: SparkSession, base: str) -> RetailModel:
@@ -323,7 +323,7 @@ def knn_search(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
 
 
 def _contexts(spark: SparkSession, base: str, encoder_factory: rt.EncoderFactory) -> DataFrame:
-    corpus = rt.embed(_corpus(_model(spark, base)), "text", encoder_factory)
+    corpus = materialize(rt.embed(_corpus(_model(spark, base)), "text", encoder_factory))
     questions = read_table(spark, base, "shopper_questions")
     return rt.assemble_context(rt.retrieve(questions, corpus, encoder_factory))
 
