@@ -19,6 +19,29 @@ from tillwise.functions.numeric import money, ratio_half_up
 
 #: Default number of salt buckets for lookups whose key may be hot.
 HOT_KEY_BUCKETS = 8
+#: Customer attributes carried on fact rows from their customer lookup, as ``_cust_<name>``.
+CUSTOMER_ATTRS = ("customer_name", "segment", "region")
+
+
+def with_customer(facts: DataFrame, customers: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Facts inner-joined to ``dim_customers``, adding the customer columns ``cols``.
+
+    ``dim_customers`` has exactly one row per customer, and the fact build
+    already looked every row up in it, so when the facts carry the attributes
+    from that lookup the join reduces to keeping rows with a customer key: no
+    second shuffle of the facts. Otherwise the join is made.
+    """
+    wanted = [c for c in cols if c != "customer_id"]
+    carried = {c: f"_cust_{c}" for c in wanted}
+    if set(carried.values()) <= set(facts.columns):
+        return facts.where(F.col("customer_sk").isNotNull()).withColumns({c: F.col(v) for c, v in carried.items()})
+    dim = customers.select("customer_sk", *wanted)
+    return facts.join(dim, "customer_sk")
+
+
+def public(df: DataFrame) -> DataFrame:
+    """Drop internal columns (names starting with '_') before handing a table out."""
+    return df.drop(*[c for c in df.columns if c.startswith("_")])
 
 
 def keep_best(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
@@ -200,7 +223,7 @@ def fact_sales(
         F.col("_row_id").alias("_line_rid"),
     )
     joined = li.join(o, "order_id", "inner")
-    cust = customers.select("customer_id", "customer_sk")
+    cust = customers.select("customer_id", "customer_sk", *[F.col(a).alias(f"_cust_{a}") for a in CUSTOMER_ATTRS])
     prod = products.select("product_id", "product_sk", F.col("_row_id").alias("_product_rid"))
     vend = vendors.select("vendor_id", "vendor_sk", F.col("_row_id").alias("_vendor_rid"))
     salt = F.col("_line_rid")
@@ -227,6 +250,7 @@ def fact_sales(
         "order_status",
         "order_purchase_date",
         "payment_type",
+        *[f"_cust_{a}" for a in CUSTOMER_ATTRS],
     )
 
 
@@ -252,7 +276,7 @@ def fact_returns(
     )
     o = orders.select("order_id", "customer_id", "vendor_id", F.col("_row_id").alias("_order_rid"))
     joined = r.join(o, "order_id", "left")
-    cust = customers.select("customer_id", "customer_sk")
+    cust = customers.select("customer_id", "customer_sk", *[F.col(a).alias(f"_cust_{a}") for a in CUSTOMER_ATTRS])
     vend = vendors.select("vendor_id", "vendor_sk", F.col("_row_id").alias("_vendor_rid"))
     keyed = salted_join(joined, cust, ["customer_id"], "left", F.col("_return_rid"), buckets)
     keyed = keyed.join(vend, "vendor_id", "left")
@@ -270,6 +294,7 @@ def fact_returns(
         "return_reason",
         "return_status",
         "return_date",
+        *[f"_cust_{a}" for a in CUSTOMER_ATTRS],
     )
 
 

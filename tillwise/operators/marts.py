@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.numeric import mean_r, money, money_sum, ratio_half_up, round_half_up, sum_r
-from tillwise.operators.dimensional import calendar_attributes
+from tillwise.operators.dimensional import calendar_attributes, with_customer
 from tillwise.operators.stats import approx_percentile, discrete_percentile, top_n, with_position
 
 MONTH_GRAIN = ["year", "month", "month_name", "region"]
@@ -26,18 +26,13 @@ def _with_calendar(sales: DataFrame) -> DataFrame:
     return sales.withColumns({k: attrs[k] for k in ("year", "month", "month_name")})
 
 
-def _customers(customers: DataFrame, *cols: str) -> DataFrame:
-    return customers.select("customer_sk", *cols)
-
-
 def mv_revenue_by_region(sales: DataFrame, customers: DataFrame, dates: DataFrame | None = None) -> DataFrame:
     """Monthly orders, sales, profit, units and customers per customer region (natural keys).
 
     The calendar spans every order date by construction, so its attributes
     are derived from the order date itself rather than joined.
     """
-    c = customers.select("customer_id", "region")
-    joined = _with_calendar(sales.join(c, "customer_id"))
+    joined = _with_calendar(with_customer(sales, customers, ["region"]))
     return joined.groupBy(*MONTH_GRAIN).agg(
         F.count_distinct("order_id").alias("order_count"),
         sum_r("sales").alias("total_sales"),
@@ -49,8 +44,7 @@ def mv_revenue_by_region(sales: DataFrame, customers: DataFrame, dates: DataFram
 
 def mv_monthly_revenue_by_region(sales: DataFrame, customers: DataFrame, dates: DataFrame | None = None) -> DataFrame:
     """Monthly revenue per customer region on surrogate keys; average value is per line."""
-    c = _customers(customers, "region")
-    joined = _with_calendar(sales.join(c, "customer_sk"))
+    joined = _with_calendar(with_customer(sales, customers, ["region"]))
     return joined.groupBy(*MONTH_GRAIN).agg(
         F.count_distinct("order_id").alias("order_count"),
         sum_r("sales").alias("total_revenue"),
@@ -63,9 +57,8 @@ def mv_monthly_revenue_by_region(sales: DataFrame, customers: DataFrame, dates:
 
 def mv_segment_profitability(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue, profit, margin and average discount per segment and region."""
-    c = _customers(customers, "segment", "region")
     agg = (
-        sales.join(c, "customer_sk")
+        with_customer(sales, customers, ["segment", "region"])
         .groupBy("segment", "region")
         .agg(
             F.count_distinct("order_id").alias("order_count"),
@@ -117,11 +110,10 @@ def mv_return_rate_by_vendor(sales: DataFrame, returns: DataFrame, vendors: Data
 def product_region_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Sales per (product_id, product_name, brand, region), joined on natural keys."""
     p = products.select("product_id", "product_name", "brand")
-    c = customers.select("customer_id", "region")
     return (
-        sales.select("product_id", "customer_id", "order_id", "sales", "quantity", "profit")
+        with_customer(sales, customers, ["region"])
+        .select("product_id", "region", "order_id", "sales", "quantity", "profit")
         .join(p, "product_id")
-        .join(c, "customer_id")
         .groupBy("product_id", "product_name", "brand", "region")
         .agg(
             sum_r("sales").alias("total_sales"),
@@ -162,12 +154,8 @@ def slow_moving_products_approx(sales: DataFrame, products: DataFrame, customers
 
 def return_history(returns: DataFrame, customers: DataFrame) -> DataFrame:
     """Per customer with returns: counts, values, reasons, approvals and dates."""
-    c = _customers(customers, "customer_id", "customer_name", "segment", "region")
-    r = returns.where(F.col("customer_sk").isNotNull()).select(
-        "customer_sk", "refund_amount", "return_reason", "return_status", "return_date"
-    )
     agg = (
-        r.join(c, "customer_sk")
+        with_customer(returns, customers, ["customer_id", "customer_name", "segment", "region"])
         .groupBy("customer_id", "customer_name", "segment", "region")
         .agg(
             F.count(F.lit(1)).alias("total_returns"),
@@ -205,9 +193,8 @@ def mv_customer_return_history(returns: DataFrame, customers: DataFrame) -> Data
 
 def mv_return_reason_analysis(returns: DataFrame, customers: DataFrame) -> DataFrame:
     """Returns per reason and customer region: counts, refunds, customers and outcomes."""
-    c = _customers(customers, "region")
     return (
-        returns.join(c, "customer_sk")
+        with_customer(returns, customers, ["region"])
         .groupBy("return_reason", "region")
         .agg(
             F.count(F.lit(1)).alias("return_count"),
@@ -230,12 +217,11 @@ def mv_vendor_product_performance(
     """
     v = vendors.select("vendor_sk", F.col("vendor_id").alias("_vid"), "vendor_name")
     p = products.select("product_sk", F.col("product_id").alias("_pid"), "product_name", "brand")
-    c = _customers(customers, "region")
     joined = (
-        sales.select("order_id", "customer_sk", "product_sk", "vendor_sk", "sales", "quantity", "profit")
+        with_customer(sales, customers, ["region"])
+        .select("order_id", "region", "product_sk", "vendor_sk", "sales", "quantity", "profit")
         .join(v, "vendor_sk")
         .join(p, "product_sk")
-        .join(c, "customer_sk")
         .withColumnsRenamed({"_vid": "vendor_id", "_pid": "product_id"})
     )
     perf = joined.groupBy("vendor_id", "vendor_name", "product_id", "product_name", "brand", "region").agg(
@@ -269,10 +255,7 @@ def mv_vendor_product_performance(
 
 def mv_product_return_impact(bridge: DataFrame, sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Allocated return cost per product and customer region."""
-    c = _customers(customers, "region")
-    line_regions = sales.select("order_id", "product_sk", "customer_sk").join(c, "customer_sk").select(
-        "order_id", "product_sk", "region"
-    ).distinct()
+    line_regions = with_customer(sales, customers, ["region"]).select("order_id", "product_sk", "region").distinct()
     p = products.select("product_sk", "product_id", "product_name", "brand")
     joined = (
         bridge.select("order_id", "product_sk", "allocated_refund", "allocation_weight")
@@ -292,7 +275,7 @@ def mv_product_return_impact(bridge: DataFrame, sales: DataFrame, customers: Dat
 
 def revenue_by_region(sales: DataFrame, customers: DataFrame, dates: DataFrame | None = None, year: int | None = None) -> DataFrame:
     """Total sales per customer region, largest first; optionally within one order year."""
-    joined = sales.join(_customers(customers, "region"), "customer_sk")
+    joined = with_customer(sales, customers, ["region"])
     if year is not None:
         joined = _with_calendar(joined).where(F.col("year") == F.lit(year))
     per_region = joined.groupBy("region").agg(sum_r("sales").alias("total_sales"))
@@ -304,13 +287,10 @@ def revenue_by_region(sales: DataFrame, customers: DataFrame, dates: DataFrame |
 
 def top_customers_by_spend(sales: DataFrame, customers: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` customers with the largest total sales."""
-    c = _customers(customers, "customer_id", "customer_name", "region").withColumnRenamed("customer_id", "_cid")
     per_customer = (
-        sales.select("customer_sk", "sales")
-        .join(c, "customer_sk")
-        .groupBy("_cid", "customer_name", "region")
+        with_customer(sales, customers, ["customer_id", "customer_name", "region"])
+        .groupBy("customer_id", "customer_name", "region")
         .agg(money_sum("sales").alias("_total"))
-        .withColumnRenamed("_cid", "customer_id")
     )
     best = top_n(per_customer, [F.desc("_total"), F.asc("customer_id")], n)
     return best.select(
@@ -322,11 +302,11 @@ def top_products_in_region(
     sales: DataFrame, customers: DataFrame, products: DataFrame, region: str = "West", n: int = 5
 ) -> DataFrame:
     """The ``n`` best-selling products by revenue among customers of one region."""
-    c = _customers(customers, "region").where(F.col("region") == F.lit(region))
     p = products.select("product_sk", F.col("product_id").alias("_pid"), "product_name")
     per_product = (
-        sales.select("customer_sk", "product_sk", "sales")
-        .join(c, "customer_sk")
+        with_customer(sales, customers, ["region"])
+        .where(F.col("region") == F.lit(region))
+        .select("product_sk", "sales")
         .join(p, "product_sk")
         .groupBy("_pid")
         .agg(F.min("product_name").alias("product_name"), money_sum("sales").alias("_total"))
@@ -338,10 +318,8 @@ def top_products_in_region(
 
 def top_refund_customers(returns: DataFrame, customers: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` (customer name, region) groups with the largest total refunds."""
-    c = _customers(customers, "customer_name", "region")
     per_name = (
-        returns.select("customer_sk", "refund_amount")
-        .join(c, "customer_sk")
+        with_customer(returns, customers, ["customer_name", "region"])
         .groupBy("customer_name", "region")
         .agg(money_sum("refund_amount").alias("_total"))
     )

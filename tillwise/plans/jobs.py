@@ -111,12 +111,12 @@ def dim_dates(spark: SparkSession, base: str) -> DataFrame:
 
 def fact_sales(spark: SparkSession, base: str) -> DataFrame:
     """Order lines joined to orders with all dimension keys."""
-    return _model(spark, base).fact_sales
+    return dm.public(_model(spark, base).fact_sales)
 
 
 def fact_returns(spark: SparkSession, base: str) -> DataFrame:
     """Returns attributed to their order's customer and vendor."""
-    return _model(spark, base).fact_returns
+    return dm.public(_model(spark, base).fact_returns)
 
 
 def bridge_return_products(spark: SparkSession, base: str) -> DataFrame:
