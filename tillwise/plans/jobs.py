@@ -20,13 +20,24 @@ from tillwise.operators import scoring as fr
 from tillwise.operators.generation import ModelFactory, template_model
 from tillwise.operators.knn import knn_join
 from tillwise.plans.model import RetailModel
-from tillwise.sources.tables import materialize, read_table
+from tillwise.sources.tables import fresh_dir, materialize, read_table, write_table
 
 
 def _model(spark: SparkSession, base: str) -> RetailModel:
     return RetailModel(spark, base)
 
 
+def _publish(df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
+    """Write a report table once in the shared work area and return it as written.
+
+    Generated text is not reproducible, so the report is read back from the
+    written files instead of being recomputed by later jobs.
+    """
+    folder = fresh_dir(df.sparkSession, "reports")
+    write_table(df, folder, name, mode=mode)
+    return read_table(df.sparkSession, folder, name)
+
+
 # Silver and quality
 
 
@@ -340,18 +351,18 @@ def product_qa(
 ) -> DataFrame:
     """Answer every shopper question from its five nearest documents."""
     questions = read_table(spark, base, "shopper_questions")
-    return rt.qa_history(questions, _contexts(spark, base, encoder_factory), model_factory)
+    return _publish(rt.qa_history(questions, _contexts(spark, base, encoder_factory), model_factory), "rag_query_history")
 
 
 # Reports
 
 
 def dq_audit_report(spark: SparkSession, base: str, model_factory: ModelFactory = template_model) -> DataFrame:
-    return rp.dq_audit_report(issue_summary(spark, base), model_factory)
+    return _publish(rp.dq_audit_report(issue_summary(spark, base), model_factory), "dq_audit_report")
 
 
 def fraud_investigation_report(spark: SparkSession, base: str, model_factory: ModelFactory = template_model) -> DataFrame:
-    return rp.flagged_return_customers(_model(spark, base).return_anomaly_scores, model_factory)
+    return _publish(rp.flagged_return_customers(_model(spark, base).return_anomaly_scores, model_factory), "fraud_investigation_report")
 
 
 def executive_insights(spark: SparkSession, base: str, model_factory: ModelFactory = template_model) -> DataFrame:
@@ -361,7 +372,7 @@ def executive_insights(spark: SparkSession, base: str, model_factory: ModelFacto
         rp.vendor_kpis(m.mv_vendor_product_performance),
         rp.inventory_kpis(m.mv_product_return_impact),
     )
-    return rp.ai_business_insights(payloads, model_factory)
+    return _publish(rp.ai_business_insights(payloads, model_factory), "executive_insights")
 
 
 def region_assessments(spark: SparkSession, base: str, model_factory: ModelFactory = template_model) -> DataFrame:

@@ -23,9 +23,12 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Scan a stored table as a snapshot."""
-    return spark.read.parquet(table_path(base, name))
+def read_table(spark: SparkSession, base: str, name: str, streaming: bool = False, max_files_per_batch: int = 1000) -> DataFrame:
+    """Scan a stored table as a snapshot, or as a stream of the files appended to it."""
+    if not streaming:
+        return spark.read.parquet(table_path(base, name))
+    schema = spark.read.parquet(table_path(base, name)).schema
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_batch).parquet(table_path(base, name))
 
 
 def row_id() -> Column:
@@ -41,9 +44,22 @@ def read_raw(spark: SparkSession, base: str, name: str, with_row_id: bool = Fals
     return df
 
 
-def write_table(df: DataFrame, base: str, name: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as table ``name`` under ``base`` and return its path."""
+def write_table(
+    df: DataFrame,
+    base: str,
+    name: str,
+    mode: str = "overwrite",
+    partition_by: list[str] | None = None,
+    stamp: str | None = None,
+) -> str:
+    """Write ``df`` as table ``name`` under ``base`` (replace, or ``mode="append"``) and return its path.
+
+    ``stamp`` names a column that receives the write time, as report tables
+    carry ``generated_at``.
+    """
     path = table_path(base, name)
+    if stamp is not None:
+        df = df.withColumn(stamp, F.current_timestamp())
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -51,6 +51,28 @@ def start_clean_flow(
     return _sink(en.clean(rows, recipe), target, checkpoint, f"clean_{recipe.entity}_{abs(hash(target)) % 10**8}")
 
 
+def append_flows(flows: dict[str, DataFrame], target_dir: str, checkpoint_dir: str) -> list[StreamingQuery]:
+    """Append several independent streams to one table, one folder and checkpoint per flow.
+
+    A streaming file sink owns the commit log of its folder, so each flow
+    writes its own subfolder; readers take the union (``read_flows``).
+    """
+    return [
+        _sink(df, f"{target_dir.rstrip('/')}/{name}", f"{checkpoint_dir.rstrip('/')}/{name}", f"{name}_{abs(hash(target_dir)) % 10**8}")
+        for name, df in flows.items()
+    ]
+
+
+def read_flows(spark: SparkSession, target_dir: str, names: Sequence[str]) -> DataFrame:
+    """The table fed by ``append_flows``: the committed rows of every flow folder."""
+    found = [try_read_parquet(spark, f"{target_dir.rstrip('/')}/{n}") for n in names]
+    parts = [p for p in found if p is not None]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def start_quarantine_flows(
     spark: SparkSession,
     sources: dict[str, tuple[str, StructType]],
@@ -60,32 +82,19 @@ def start_quarantine_flows(
     max_files_per_batch: int = 1,
 ) -> list[StreamingQuery]:
     """Start one independent quarantine flow per entity; ``sources`` maps raw table → (path, schema)."""
-    queries = []
+    flows = {}
     for recipe in recipes:
         if recipe.raw_table not in sources:
             continue
         path, schema = sources[recipe.raw_table]
         rows = _source(spark, path, schema, max_files_per_batch)
-        failures = quarantine(en.flagged(rows, recipe), recipe, F.current_timestamp())
-        queries.append(
-            _sink(
-                failures,
-                f"{quarantine_dir.rstrip('/')}/{recipe.entity}",
-                f"{checkpoint_dir.rstrip('/')}/{recipe.entity}",
-                f"quarantine_{recipe.entity}_{abs(hash(quarantine_dir)) % 10**8}",
-            )
-        )
-    return queries
+        flows[recipe.entity] = quarantine(en.flagged(rows, recipe), recipe, F.current_timestamp())
+    return append_flows(flows, quarantine_dir, checkpoint_dir)
 
 
 def read_quarantine(spark: SparkSession, quarantine_dir: str, recipes: Sequence[en.EntityRecipe] = en.ENTITIES) -> DataFrame:
     """The quarantine table: the committed rows of every flow folder."""
-    found = [try_read_parquet(spark, f"{quarantine_dir.rstrip('/')}/{r.entity}") for r in recipes]
-    parts = [p for p in found if p is not None]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return read_flows(spark, quarantine_dir, [r.entity for r in recipes])
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
