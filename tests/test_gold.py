@@ -156,3 +156,25 @@ def test_monthly_marts_agree(spark, sf0001):
     natural = m.mv_revenue_by_region.select("year", "month", "region", "order_count", "total_sales").collect()
     surrogate = m.mv_monthly_revenue_by_region.select("year", "month", "region", "order_count", "total_revenue").collect()
     assert sorted(tuple(r) for r in natural) == sorted(tuple(r) for r in surrogate)
+
+
+def test_orphan_return_kept_without_customer(spark, odd_dir):
+    from tillwise.plans.model import RetailModel
+
+    m = RetailModel(spark, odd_dir)
+    known = m.clean("orders").select("order_id").distinct()
+    orphans = m.fact_returns.join(known, "order_id", "left_anti")
+    assert orphans.count() > 0
+    assert orphans.where(F.col("customer_sk").isNotNull() | F.col("vendor_id").isNotNull()).count() == 0
+    orphan_ids = [r.order_id for r in orphans.select("order_id").distinct().collect()]
+    assert m.bridge_return_products.where(F.col("order_id").isin(orphan_ids)).count() == 0
+
+
+def test_carried_customer_attributes_equal_the_join(spark, sf0001):
+    from tillwise.operators.dimensional import public
+    from tillwise.plans.model import RetailModel
+
+    m = RetailModel(spark, sf0001)
+    carried = mv.with_customer(m.fact_sales, m.dim_customers, ["region", "segment"]).select("sales_sk", "region", "segment")
+    joined = mv.with_customer(public(m.fact_sales), m.dim_customers, ["region", "segment"]).select("sales_sk", "region", "segment")
+    assert sorted(carried.collect()) == sorted(joined.collect())

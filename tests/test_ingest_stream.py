@@ -129,3 +129,15 @@ def test_answer_extraction(spark):
     df = spark.createDataFrame([(i, r) for i, r in enumerate(replies)], "id long, reply string")
     got = [r.a for r in df.orderBy("id").select(extract_answer(F.col("reply")).alias("a")).collect()]
     assert got == ["Answer", "plain reply", '[{"type": "text", "te', '[{"type": "reasoning"}]', None]
+
+
+def test_stamped_write_and_streaming_read(spark):
+    from tillwise.sources.tables import read_table, write_table
+
+    base = tempfile.mkdtemp(prefix="tables-")
+    write_table(spark.createDataFrame([(1,)], "x int"), base, "report", stamp="generated_at")
+    assert read_table(spark, base, "report").columns == ["x", "generated_at"]
+    write_table(spark.createDataFrame([(2,)], "x int"), base, "report", mode="append", stamp="generated_at")
+    stream = read_table(spark, base, "report", streaming=True)
+    assert stream.isStreaming
+    assert sorted(r.x for r in read_table(spark, base, "report").collect()) == [1, 2]

@@ -299,20 +299,21 @@ def fact_returns(
 
 
 def order_lines_with_totals(sales: DataFrame, orders_of_interest: DataFrame | None = None) -> DataFrame:
-    """Sales lines with the exact sales total of their order.
+    """Sales lines with the exact sales total and line count of their order.
 
     When ``orders_of_interest`` is given, only those orders' lines are kept
-    first (a semi join), so the total is computed for returned orders only.
-    The window and the later join both partition by order_id, so the lines
-    are shuffled once.
+    first (a semi join), so totals are computed for returned orders only.
+    Totals come from an aggregate that combines on the map side and are
+    joined back on order_id, so even an order with a huge number of lines
+    never has to fit in one task.
     """
     lines = sales.select("order_id", "product_sk", "product_id", F.col("sales").alias("line_sales"))
     if orders_of_interest is not None:
         lines = lines.join(orders_of_interest.select("order_id").distinct(), "order_id", "left_semi")
-    w = Window.partitionBy("order_id")
-    return lines.withColumns(
-        {"_total": F.sum(money("line_sales")).over(w), "_lines": F.count(F.lit(1)).over(w)}
+    totals = lines.groupBy("order_id").agg(
+        F.sum(money("line_sales")).alias("_total"), F.count(F.lit(1)).alias("_lines")
     )
+    return lines.join(totals, "order_id")
 
 
 def bridge_return_products(returns: DataFrame, sales: DataFrame) -> DataFrame:
