@@ -88,8 +88,8 @@ def test_stream_equals_batch_across_restarts(spark):
     schema = waves[0].schema
     for wave in waves:
         wave.write.mode("append").parquet(source)
-        start_clean_flow(spark, source, schema, en.TRANSACTIONS, target, state).awaitTermination()
-    start_clean_flow(spark, source, schema, en.TRANSACTIONS, target, state).awaitTermination()
+        start_clean_flow(spark, source, schema, en.TRANSACTIONS, target, state, max_files_per_batch=1).awaitTermination()
+    start_clean_flow(spark, source, schema, en.TRANSACTIONS, target, state, max_files_per_batch=1).awaitTermination()
     streamed = sorted(tuple(r) for r in spark.read.parquet(target).select("order_id", "sales", "discount").collect())
     assert streamed == [("o1", 1.0, 0.0), ("o1", 1.0, 0.0), ("o3", 2.0, 0.05)]
     batch = en.clean_transactions(spark.read.parquet(source))
