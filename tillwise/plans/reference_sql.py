@@ -628,7 +628,7 @@ TOP_RETURN_COST_PRODUCTS_SQL = _statement(
 )
 SLOW_MOVERS_SQL = _statement(
     "SELECT product_id, product_name, brand, region, total_quantity, total_sales, "
-    "CAST(row_number() OVER (ORDER BY total_quantity, product_id, region, product_name, brand) AS INTEGER) AS position "
+    "CAST(row_number() OVER (ORDER BY total_quantity, product_id, region, product_name NULLS FIRST, brand NULLS FIRST) AS INTEGER) AS position "
     "FROM mv_slow_moving_products WHERE is_slow_moving"
 )
 
