@@ -359,6 +359,26 @@ def slow_movers(slow_moving: DataFrame) -> DataFrame:
     )
 
 
+def sales_by_ship_mode(sales: DataFrame, returns: DataFrame) -> DataFrame:
+    """Orders, lines, revenue and the share of orders returned per order month and ship mode.
+
+    Every order status counts; an order is returned when any return names
+    it. Returned order ids are reduced to a distinct set before they meet
+    the sales lines, and the flag is counted per distinct order.
+    """
+    returned = returns.select("order_id").distinct().withColumn("_returned", F.lit(True))
+    flagged = _with_calendar(sales).join(returned, "order_id", "left")
+    agg = flagged.groupBy("year", "month", "ship_mode").agg(
+        F.count_distinct("order_id").alias("order_count"),
+        F.count(F.lit(1)).alias("line_count"),
+        sum_r("sales").alias("total_revenue"),
+        F.count_distinct(F.when(F.col("_returned"), F.col("order_id"))).alias("returned_order_count"),
+    )
+    return agg.withColumn(
+        "return_rate_pct", ratio_half_up(F.col("returned_order_count"), F.col("order_count"), 2, scale=100)
+    )
+
+
 def money_total(col: str):
     """Exact sum of a double column as a decimal (for totals of rounded mart values)."""
     return F.sum(money(col))

@@ -197,6 +197,12 @@ def mv_product_return_impact(spark: SparkSession, base: str) -> DataFrame:
     return _model(spark, base).mv_product_return_impact
 
 
+def sales_by_ship_mode(spark: SparkSession, base: str) -> DataFrame:
+    """Orders, lines, revenue and return rate per order month and ship mode."""
+    m = _model(spark, base)
+    return mv.sales_by_ship_mode(m.fact_sales, m.fact_returns)
+
+
 # Ranked questions
 
 

@@ -685,6 +685,15 @@ KNN_SEARCH_SQL = (
     "AND NOT list_bool_or(list_transform(b.embedding, lambda x: x IS NULL))) WHERE rank <= 5"
 )
 
+SALES_BY_SHIP_MODE_SQL = _statement(
+    "SELECT year, month, ship_mode, order_count, line_count, total_revenue, returned_order_count, "
+    f"{_half_up('returned_order_count', 'order_count', 2, 100)} AS return_rate_pct FROM ("
+    "SELECT CAST(year(s.order_date_key) AS INTEGER) AS year, CAST(month(s.order_date_key) AS INTEGER) AS month, s.ship_mode, "
+    f"count(DISTINCT s.order_id) AS order_count, count(*) AS line_count, {_sum2('s.sales')} AS total_revenue, "
+    "count(DISTINCT CASE WHEN r.order_id IS NOT NULL THEN s.order_id END) AS returned_order_count "
+    "FROM fact_sales s LEFT JOIN (SELECT DISTINCT order_id FROM fact_returns) r ON s.order_id = r.order_id GROUP BY 1, 2, 3)"
+)
+
 #: Reference statement per job name.
 REFERENCE_SQL: dict[str, str] = {
     "clean_customers": CLEAN_CUSTOMERS_SQL,
@@ -737,6 +746,7 @@ REFERENCE_SQL: dict[str, str] = {
     "extract_answers": EXTRACT_ANSWERS_SQL,
     "product_rollup": PRODUCT_ROLLUP_SQL,
     "knn_search": KNN_SEARCH_SQL,
+    "sales_by_ship_mode": SALES_BY_SHIP_MODE_SQL,
 }
 
 #: Columns whose values are open (hash keys, run times): compare presence and type only.
