@@ -178,3 +178,11 @@ def test_carried_customer_attributes_equal_the_join(spark, sf0001):
     carried = mv.with_customer(m.fact_sales, m.dim_customers, ["region", "segment"]).select("sales_sk", "region", "segment")
     joined = mv.with_customer(public(m.fact_sales), m.dim_customers, ["region", "segment"]).select("sales_sk", "region", "segment")
     assert sorted(carried.collect()) == sorted(joined.collect())
+
+
+def test_keep_best_and_surrogate_keys(spark):
+    df = spark.createDataFrame([("k1", 3), ("k1", 1), ("k2", 5), ("k2", 5)], "k string, v int")
+    best = dm.keep_best(df, ["k"], [F.asc("v")]).orderBy("k").collect()
+    assert [(r.k, r.v) for r in best] == [("k1", 1), ("k2", 5)]
+    keyed = dm.with_surrogate_key(df, "sk", ["k"]).select("k", "sk").distinct().collect()
+    assert len({r.sk for r in keyed}) == len({r.k for r in keyed}) == 2

@@ -175,7 +175,7 @@ def test_clean_plus_failed_equals_bronze(spark, odd_dir):
         assert row.bronze_count == row.silver_count + row.rejected_rows
 
 
-def test_silver_columns_have_contract_types(spark, sf0001):
+def test_silver_columns_have_expected_types(spark, sf0001):
     from tillwise.plans import jobs
 
     types = dict(jobs.clean_transactions(spark, sf0001).dtypes)

@@ -1,7 +1,7 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the raw tables.
 
 Every function returns a lazy DataFrame over the whole tables in ``base``
-(``<base>/<table>.parquet``); nothing is collected to the driver.
+(``<base>/<table>.parquet``); nothing is collected to the Spark driver.
 """
 
 from __future__ import annotations
