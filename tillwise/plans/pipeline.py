@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tillwise.operators import entities as en
 from tillwise.operators import quality as dq
 from tillwise.plans.model import MART_NAMES, RetailModel
-from tillwise.sources.tables import RAW_TABLES, fresh_dir, read_table, write_table
+from tillwise.sources.tables import RAW_TABLES, fresh_dir, read_table, write_counted, write_table
 from tillwise.streaming.incremental import ingest_incremental, read_bronze
 
 GOLD_TABLES = (
@@ -105,24 +105,21 @@ FACTS = ("fact_sales", "fact_returns")
 
 def build_gold(spark: SparkSession, silver_dir: str, gold_dir: str) -> DataFrame:
     """Write dimensions, then facts, then the bridge; each step reads the tables written before it."""
+    counts = {}
     for name in DIMENSIONS:
-        write_table(getattr(RetailModel(spark, None, silver=silver_dir), name), gold_dir, name)
+        counts[name] = write_counted(getattr(RetailModel(spark, None, silver=silver_dir), name), gold_dir, name)
     with_dims = RetailModel(spark, None, silver=silver_dir).preload(gold_dir, DIMENSIONS)
     for name in FACTS:
-        write_table(getattr(with_dims, name), gold_dir, name)
+        counts[name] = write_counted(getattr(with_dims, name), gold_dir, name)
     with_facts = RetailModel(spark, None, silver=silver_dir).preload(gold_dir, DIMENSIONS + FACTS)
-    write_table(with_facts.bridge_return_products, gold_dir, "bridge_return_products")
-    rows = [(name, _count(spark, gold_dir, name)) for name in GOLD_TABLES]
-    return spark.createDataFrame(rows, _COUNTS)
+    counts["bridge_return_products"] = write_counted(with_facts.bridge_return_products, gold_dir, "bridge_return_products")
+    return spark.createDataFrame([(name, counts[name]) for name in GOLD_TABLES], _COUNTS)
 
 
 def refresh_marts(spark: SparkSession, gold_dir: str, metrics_dir: str) -> DataFrame:
     """Recompute and overwrite the nine marts from the gold tables."""
     model = RetailModel(spark, None).preload(gold_dir, GOLD_TABLES)
-    rows = []
-    for name in MART_NAMES:
-        write_table(getattr(model, name), metrics_dir, name)
-        rows.append((name, _count(spark, metrics_dir, name)))
+    rows = [(name, write_counted(getattr(model, name), metrics_dir, name)) for name in MART_NAMES]
     return spark.createDataFrame(rows, _COUNTS)
 
 

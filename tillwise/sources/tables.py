@@ -23,6 +23,15 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def write_counted(df: DataFrame, base: str, name: str, mode: str = "overwrite") -> int:
+    """Write table ``name`` and return how many rows were written, counted during the write."""
+    from pyspark.sql import Observation
+
+    observation = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
+    write_table(df.observe(observation, F.count(F.lit(1)).alias("rows")), base, name, mode=mode)
+    return int(observation.get["rows"])
+
+
 def read_table(spark: SparkSession, base: str, name: str, streaming: bool = False, max_files_per_batch: int = 1000) -> DataFrame:
     """Scan a stored table as a snapshot, or as a stream of the files appended to it."""
     if not streaming:
