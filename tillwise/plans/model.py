@@ -65,9 +65,10 @@ class RetailModel:
 
     def clean(self, entity: str, keep_row_id: bool = True) -> DataFrame:
         recipe = en.BY_NAME[entity]
-        stored = self._stored(self.silver, recipe.clean_table)
-        if stored is not None:
-            return stored.select(*recipe.columns, *(["_row_id"] if keep_row_id else []))
+        if self.silver:
+            from tillwise.plans.pipeline import read_clean
+
+            return read_clean(self.spark, self.silver, recipe, keep_row_id)
         return en.clean(self.raw(recipe.raw_table), recipe, keep_row_id=keep_row_id)
 
     def clean_public(self, entity: str) -> DataFrame:

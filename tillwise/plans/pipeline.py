@@ -32,6 +32,8 @@ GOLD_TABLES = (
     "bridge_return_products",
 )
 SILVER_EXTRA = ("rejected_records", "audit_log")
+#: Partition column of the checked silver rows: true for rows failing a rule.
+FAILED = "_failed"
 
 _SUMMARY = StructType(
     [
@@ -54,8 +56,12 @@ def harmonize_silver(
 ) -> DataFrame:
     """Write the six clean tables, the quarantine, the audit log and expectation metrics.
 
+    Each raw table is scanned once: its harmonised, flagged rows are written
+    as ``checked_<entity>`` partitioned by ``_failed``. The passing partition
+    is the clean table; the quarantine is exploded from the failing
+    partition alone. Rule counts are observed during that single write.
     Returns one row per entity: bronze_count, silver_count, failed_rows and
-    quarantine_rows. Rule counts are observed during the clean-table write.
+    quarantine_rows.
     """
     stamp = F.lit(run_time or dt.datetime.now(dt.timezone.utc)).cast("timestamp")
     summary, metric_rows, audit_rows = [], [], []
@@ -72,12 +78,20 @@ def harmonize_silver(
             F.coalesce(F.sum(failures), F.lit(0)).alias("quarantined"),
             *[F.count_if(F.col(r.column)).alias(r.column) for r in recipe.rules],
         )
-        write_table(dq.passing(observed).select(*recipe.columns, "_row_id"), silver_dir, recipe.clean_table)
+        keep = list(dict.fromkeys([*recipe.columns, "_row_id", recipe.key, *recipe.snapshot, *[r.column for r in recipe.rules]]))
+        checked = observed.select(*keep, F.col(dq.ANY_FAILURE).alias(FAILED))
+        write_table(checked, silver_dir, checked_table(recipe), partition_by=[FAILED])
         m = observation.get
         summary.append((recipe.entity, m["bronze"], m["silver"], m["failed"], m["quarantined"]))
         metric_rows += [(recipe.entity, r.flag, m["bronze"] - m[r.column], m[r.column]) for r in recipe.rules]
         audit_rows.append((recipe.entity, m["bronze"], m["silver"], m["failed"]))
-    rejected = bronze.rejected_records().withColumn("rejected_at", stamp)
+    failing = [
+        dq.quarantine(read_checked(spark, silver_dir, r, failed=True).withColumn(dq.ANY_FAILURE, F.lit(True)), r, stamp)
+        for r in en.ENTITIES
+    ]
+    rejected = failing[0]
+    for part in failing[1:]:
+        rejected = rejected.unionByName(part)
     write_table(rejected, silver_dir, "rejected_records")
     stored = read_table(spark, silver_dir, "rejected_records")
     distinct_pairs = stored.groupBy(dq.entity_of(F.col("source_table")).alias("entity")).agg(
@@ -99,6 +113,23 @@ def harmonize_silver(
     return spark.createDataFrame(summary, _SUMMARY)
 
 
+def checked_table(recipe: en.EntityRecipe) -> str:
+    return f"checked_{recipe.entity}"
+
+
+def read_checked(spark: SparkSession, silver_dir: str, recipe: en.EntityRecipe, failed: bool) -> DataFrame:
+    """One partition of an entity's checked rows (only that partition's files are read)."""
+    rows = read_table(spark, silver_dir, checked_table(recipe))
+    flag = F.col(FAILED).cast("string") == F.lit("true")
+    return rows.where(flag if failed else ~flag).drop(FAILED)
+
+
+def read_clean(spark: SparkSession, silver_dir: str, recipe: en.EntityRecipe, keep_row_id: bool = True) -> DataFrame:
+    """The clean table of an entity: the passing partition of its checked rows."""
+    cols = [*recipe.columns, *(["_row_id"] if keep_row_id else [])]
+    return read_checked(spark, silver_dir, recipe, failed=False).select(*cols)
+
+
 DIMENSIONS = ("dim_customers", "dim_products", "dim_vendors", "dim_dates")
 FACTS = ("fact_sales", "fact_returns")
 
@@ -169,9 +200,9 @@ def retail_refresh(
             "_row_id", F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
         )
         rows.append(("bronze", table, bronze.count()))
-    harmonize_silver(spark, RetailModel(spark, None, raw=raw), silver_dir)
-    for name in [r.clean_table for r in en.ENTITIES] + list(SILVER_EXTRA):
-        rows.append(("silver", name, _count(spark, silver_dir, name)))
+    silver = {r.entity: r.silver_count for r in harmonize_silver(spark, RetailModel(spark, None, raw=raw), silver_dir).collect()}
+    rows += [("silver", r.clean_table, silver[r.entity]) for r in en.ENTITIES]
+    rows += [("silver", name, _count(spark, silver_dir, name)) for name in SILVER_EXTRA]
     gold = build_gold(spark, silver_dir, gold_dir).collect()
     rows += [("gold", r.table_name, r.row_count) for r in gold]
     marts = refresh_marts(spark, gold_dir, metrics_dir).collect()
