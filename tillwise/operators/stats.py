@@ -46,7 +46,8 @@ def discrete_percentile(
         F.percentile_approx("_v", [lo_p, hi_p], accuracy).alias("_bracket"),
     ).select(
         *keys,
-        ((F.col("_n") * F.lit(frac.numerator) + F.lit(frac.denominator - 1)) / F.lit(frac.denominator))
+        # Rank of the answer: ceil(p * n), in exact integer arithmetic.
+        F.call_function("div", F.col("_n") * F.lit(frac.numerator) + F.lit(frac.denominator - 1), F.lit(frac.denominator))
         .cast("long")
         .alias("_k"),
         F.col("_bracket")[0].alias("_lo"),
