@@ -368,13 +368,14 @@ def return_allocation_check(returns: DataFrame, sales: DataFrame) -> DataFrame:
 
 def sales_star(sales: DataFrame, customers: DataFrame, products: DataFrame, vendors: DataFrame, dates: DataFrame) -> DataFrame:
     """The sales fact widened through its declared keys (inner joins: unmatched rows drop)."""
-    c = customers.select("customer_sk", F.col("customer_id").alias("_cid"), "customer_name", "segment", "region")
     p = products.select("product_sk", F.col("product_id").alias("_pid"), "product_name", "brand", "category")
     v = vendors.select("vendor_sk", F.col("vendor_id").alias("_vid"), "vendor_name")
     d = dates.select(F.col("date_sk").alias("order_date_sk"), F.col("year"), F.col("month"))
     # The calendar is bounded (at most 366 rows a year), so it is broadcast.
     star = (
-        sales.join(c, "customer_sk")
+        with_customer(sales, customers, ["customer_name", "segment", "region"])
+        .withColumn("_cid", F.col("customer_id"))
+        .drop("product_id", "vendor_id")
         .join(p, "product_sk")
         .join(v, "vendor_sk")
         .join(F.broadcast(d), "order_date_sk")
@@ -404,9 +405,12 @@ def sales_star(sales: DataFrame, customers: DataFrame, products: DataFrame, vend
 
 def returns_star(returns: DataFrame, customers: DataFrame, dates: DataFrame) -> DataFrame:
     """The returns fact widened with customer and calendar attributes."""
-    c = customers.select("customer_sk", F.col("customer_id").alias("_cid"), "customer_name", "segment", "region")
     d = dates.select(F.col("date_sk").alias("return_date_sk"), "year", "month")
-    star = returns.join(c, "customer_sk").join(F.broadcast(d), "return_date_sk")
+    star = (
+        with_customer(returns, customers, ["customer_name", "segment", "region"])
+        .withColumn("_cid", F.col("customer_id"))
+        .join(F.broadcast(d), "return_date_sk")
+    )
     return star.select(
         "order_id",
         F.col("_cid").alias("customer_id"),
