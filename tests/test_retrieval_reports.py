@@ -122,3 +122,13 @@ def test_pipeline_laws(spark, base):
     marts = {r.table_name: r.row_count for r in pipeline.marts_refresh(spark, base).collect()}
     assert len(marts) == 9
     assert marts["mv_vendor_product_performance"] == jobs.mv_vendor_product_performance(spark, base).count()
+
+
+def test_product_return_documents_state_the_costs(spark, base):
+    impact = {(r.product_id, r.product_name, r.brand, r.region): r for r in jobs.mv_product_return_impact(spark, base).collect()}
+    docs = jobs.product_return_documents(spark, base).collect()
+    assert len(docs) == len(impact) == len({d.doc_id for d in docs})
+    by_text = {d.text for d in docs}
+    for r in impact.values():
+        cost = f"Total return cost: ${(r.total_return_cost or 0.0):.2f}."
+        assert any(cost in t and f"region {r.region}." in t and f"lines: {r.return_line_count}." in t for t in by_text)

@@ -321,6 +321,11 @@ def product_region_documents(spark: SparkSession, base: str) -> DataFrame:
     return rt.product_region_documents(_model(spark, base).mv_slow_moving_products)
 
 
+def product_return_documents(spark: SparkSession, base: str) -> DataFrame:
+    """One retrieval text per product and region of the return-impact mart."""
+    return rt.product_return_documents(_model(spark, base).mv_product_return_impact)
+
+
 def vendor_documents(spark: SparkSession, base: str) -> DataFrame:
     return rt.vendor_documents(_model(spark, base).mv_return_rate_by_vendor)
 
