@@ -71,3 +71,12 @@ def test_knn_single_document(spark):
     d = spark.createDataFrame([("doc", [3.0, 5.0])], "did string, v array<float>")
     got = knn_join(q, d, "qid", "did", "v", "v", k=5).collect()
     assert [(r.neighbor_id, r.distance) for r in got] == [("doc", 13.0)]
+
+
+def test_knn_with_given_blocks_matches_counted_blocks(spark):
+    rng = np.random.default_rng(11)
+    rows = [(i, rng.normal(size=4).astype(np.float32).tolist()) for i in range(40)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    counted = knn_join(df, df, "vec_id", "vec_id", k=3, exclude_same_id=True, block_rows=9).collect()
+    given = knn_join(df, df, "vec_id", "vec_id", k=3, exclude_same_id=True, blocks=(3, 4)).collect()
+    assert sorted(tuple(r) for r in counted) == sorted(tuple(r) for r in given)
