@@ -226,7 +226,9 @@ def similar_components(docs: DataFrame, text: str = "text", key: str = "doc_id",
     plain = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("t"))
     index = materialize(plain.mapInArrow(_index(like), "id long, n long, set_id long, keys array<long>"), "shingle_index")
     keys = index.where(F.col("id").isNotNull()).select(F.explode("keys").alias("k"), "set_id")
-    shared = keys.groupBy("k").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("top")).where(F.col("hub") < F.col("top")).select("k", "hub")
+    ends = keys.groupBy("k").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("top"))
+    # Written first, so that the join reads plain shuffles, which adaptive execution splits where a key is hot.
+    shared = materialize(ends.where(F.col("hub") < F.col("top")).select("k", "hub"), "shared_keys")
     meetings = keys.join(shared, "k").where(F.col("set_id") != F.col("hub")).select(F.col("set_id").alias("a"), F.col("hub").alias("b"))
     families = connected_components(meetings)
     families = families.union(families.select("component", "component").distinct())
@@ -253,7 +255,7 @@ def similar_components(docs: DataFrame, text: str = "text", key: str = "doc_id",
     parts = connected_components(links)
     rows = index.join(parts.withColumnRenamed("node", "set_id"), "set_id", "left").select("id", "n", F.coalesce("component", "set_id").alias("part"))
     linked = rows.where(F.col("n") > 0)
-    lowest = linked.groupBy("part").agg(F.min("id").alias("low"))
+    lowest = materialize(linked.groupBy("part").agg(F.min("id").alias("low")), "lowest_ids")
     joined = linked.join(lowest, "part").select("id", "n", F.when(F.col("id").isNotNull(), F.col("low")).alias("low"))
     return joined.union(rows.where(F.col("n") == 0).select("id", "n", "id")).select(
         F.col("id").alias(key), F.col("n").alias("n_shingles"), F.col("low").alias("component_id")
