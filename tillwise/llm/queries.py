@@ -12,10 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm.exact_dedup import find_exact_duplicates
+from tillwise.llm.line_dedup import drop_repeated_lines
 from tillwise.llm.nearest import nearest_neighbours
 from tillwise.llm.packing import pack_documents
+from tillwise.llm.piece_codec import encode_texts
+from tillwise.llm.repeated_passages import remove_repeated_passages
 from tillwise.llm.secret_scan import KINDS, find_secrets, fit_secrets
 from tillwise.llm.shingle_join import Likeness, similar_components
+from tillwise.llm.token_counts import count_tokens
 from tillwise.llm.toxicity import fit_toxicity, score_toxicity
 from tillwise.sources.tables import read_table
 
@@ -71,3 +75,29 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which of the documents with equal texts stays, for every document."""
     return find_exact_duplicates(read_table(spark, folder, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that nearly repeat an earlier one."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return drop_repeated_lines(docs).select("doc_id", "lines_dropped", "text")
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count and a checksum of the ids of every document, checked against the original library and by decoding."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    encoded = encode_texts(docs, tokenizer_file("piece_bpe_32k.model"), checked="verified")
+    size = F.coalesce(F.octet_length("ids") / 4, F.lit(0)).cast("long")
+    return encoded.select("doc_id", size.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"), "verified")
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document under the vocabulary's best segmentation."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return count_tokens(docs, tokenizer_file("piece_bpe_32k.model")).select("doc_id", "n_tokens")
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that occur in an earlier place."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return remove_repeated_passages(docs).select("doc_id", "sentences_removed", "text")

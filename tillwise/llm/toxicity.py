@@ -30,6 +30,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwise.llm.words import text_runs
 from tillwise.runtime import ship_package
@@ -265,5 +266,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", na
             scores = pa.array(shared.value.score_texts(batch.column(batch.schema.get_field_index(text))))
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*batch.schema.names, name])
 
-    schema = docs.drop(name).schema.add(name, "double")
+    schema = StructType([*docs.drop(name).schema.fields]).add(name, "double")
     return docs.drop(name).mapInArrow(run, schema)
