@@ -25,10 +25,10 @@ def test_product_documents_state_the_figures(spark, base):
         assert d.doc_id == f"product:{d.product_id}" and d.product_id in d.text
         r = rollup.get(d.product_id)
         if r is None:
-            assert "$0.00" in d.text and "Slow-moving: No" in d.text
+            assert "for 0.00 dollars" in d.text and "not slow-moving" in d.text
         else:
-            assert f"${r.total_sales:.2f}" in d.text and f"${r.total_profit:.2f}" in d.text
-            assert f"Units sold: {r.total_quantity}." in d.text and ", ".join(r.regions) in d.text
+            assert f"{r.total_sales:.2f} dollars" in d.text and f"{r.total_profit:.2f} dollars" in d.text
+            assert f"{r.total_quantity} units" in d.text and ", ".join(r.regions) in d.text
 
 
 def test_corpus_ids_are_unique_and_complete(spark, base):
@@ -130,5 +130,5 @@ def test_product_return_documents_state_the_costs(spark, base):
     assert len(docs) == len(impact) == len({d.doc_id for d in docs})
     by_text = {d.text for d in docs}
     for r in impact.values():
-        cost = f"Total return cost: ${(r.total_return_cost or 0.0):.2f}."
-        assert any(cost in t and f"region {r.region}." in t and f"lines: {r.return_line_count}." in t for t in by_text)
+        cost = f"came to {(r.total_return_cost or 0.0):.2f} dollars"
+        assert any(cost in t and f"Buyers in {r.region} " in t and f"on {r.return_line_count} order lines" in t for t in by_text)

@@ -143,4 +143,6 @@ def to_integer(col: Column) -> Column:
 
 def to_digits(col: Column) -> Column:
     """A number written in any notation as plain digits ('6.70959E+10' gives '67095900000')."""
-    return col.try_cast("double").try_cast("bigint").cast("string")
+    # Decimals keep every digit; doubles would change codes of more than 15.
+    whole = F.regexp_replace(col.try_cast("decimal(38,10)").cast("string"), r"\..*", "")
+    return F.when(whole == "-0", F.lit("0")).otherwise(whole)

@@ -18,9 +18,9 @@ MONEY = DecimalType(38, 10)
 
 
 def money(col: Column | str) -> Column:
-    """A double (or number) as an exact decimal for summing."""
+    """A double (or number) as an exact decimal for summing; null from 10^28 on, which no amount of money reaches."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.cast(MONEY)
+    return c.try_cast(MONEY)
 
 
 def money_sum(col: Column | str) -> Column:
@@ -30,7 +30,7 @@ def money_sum(col: Column | str) -> Column:
 
 def round_half_up(col: Column, places: int) -> Column:
     """Round a decimal half away from zero and return a double."""
-    return F.round(col.cast(MONEY), places).cast("double")
+    return F.round(col.try_cast(MONEY), places).cast("double")
 
 
 def sum_r(col: Column | str, places: int = 2) -> Column:
@@ -44,8 +44,8 @@ def ratio_half_up(num: Column, den: Column, places: int = 2, scale: int = 1) ->
     Computed with exact decimal integer division, so the result never
     depends on floating-point error. Null when ``den`` is 0 or null.
     """
-    n = num.cast(MONEY)
-    d = den.cast(MONEY)
+    n = num.try_cast(MONEY)
+    d = den.try_cast(MONEY)
     factor = 10**places * scale
     a = F.abs(n) * F.lit(2 * factor) + F.abs(d)
     b = F.abs(d) * F.lit(2)

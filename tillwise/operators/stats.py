@@ -17,6 +17,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.sources.tables import materialize
+
 #: Accuracy of the approximate quantile sketches (relative rank error 1/accuracy).
 SKETCH_ACCURACY = 10000
 
@@ -95,6 +97,8 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     ordered = ordered.withColumns(
         {"_part": F.shiftright(F.col("_mid"), 33), "_local": F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))}
     )
+    # Written once: two runs of the sort may cut the rows into different partitions.
+    ordered = materialize(ordered, "ordered")
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))

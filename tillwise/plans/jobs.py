@@ -27,13 +27,16 @@ def _model(spark: SparkSession, base: str) -> RetailModel:
     return RetailModel(spark, base)
 
 
-def _publish(df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
-    """Write a report table once in the shared work area and return it as written.
+def _publish(df: DataFrame, name: str, folder: str | None = None, mode: str = "overwrite") -> DataFrame:
+    """Write a report table once and return it as written.
+
+    It replaces the table of that name in ``folder``, or is appended to it.
+    Without a folder it goes to a new one in the shared work area.
 
     Generated text is not reproducible, so the report is read back from the
     written files instead of being recomputed by later jobs.
     """
-    folder = fresh_dir(df.sparkSession, "reports")
+    folder = folder or fresh_dir(df.sparkSession, "reports")
     write_table(df, folder, name, mode=mode)
     return read_table(df.sparkSession, folder, name)
 
@@ -359,36 +362,44 @@ def product_qa(
     base: str,
     encoder_factory: rt.EncoderFactory = rt.hashing_encoder,
     model_factory: ModelFactory = template_model,
+    report_dir: str | None = None,
+    mode: str = "overwrite",
 ) -> DataFrame:
-    """Answer every shopper question from its five nearest documents."""
+    """Answer every shopper question from its five nearest documents; ``mode="append"`` keeps earlier answers."""
     questions = read_table(spark, base, "shopper_questions")
-    return _publish(rt.qa_history(questions, _contexts(spark, base, encoder_factory), model_factory), "rag_query_history")
+    return _publish(rt.qa_history(questions, _contexts(spark, base, encoder_factory), model_factory), "rag_query_history", report_dir, mode)
 
 
 # Reports
 
 
-def dq_audit_report(spark: SparkSession, base: str, model_factory: ModelFactory = template_model) -> DataFrame:
-    return _publish(rp.dq_audit_report(issue_summary(spark, base), model_factory), "dq_audit_report")
+def dq_audit_report(
+    spark: SparkSession, base: str, model_factory: ModelFactory = template_model, report_dir: str | None = None
+) -> DataFrame:
+    return _publish(rp.dq_audit_report(issue_summary(spark, base), model_factory), "dq_audit_report", report_dir)
 
 
-def fraud_investigation_report(spark: SparkSession, base: str, model_factory: ModelFactory = template_model) -> DataFrame:
-    return _publish(rp.flagged_return_customers(_model(spark, base).return_anomaly_scores, model_factory), "fraud_investigation_report")
+def fraud_investigation_report(
+    spark: SparkSession, base: str, model_factory: ModelFactory = template_model, report_dir: str | None = None
+) -> DataFrame:
+    return _publish(rp.flagged_return_customers(_model(spark, base).return_anomaly_scores, model_factory), "fraud_investigation_report", report_dir)
 
 
-def executive_insights(spark: SparkSession, base: str, model_factory: ModelFactory = template_model) -> DataFrame:
+def executive_insights(
+    spark: SparkSession, base: str, model_factory: ModelFactory = template_model, report_dir: str | None = None
+) -> DataFrame:
     m = _model(spark, base)
     payloads = rp.insight_payloads(
         rp.revenue_kpis(m.mv_monthly_revenue_by_region, m.mv_segment_profitability),
         rp.vendor_kpis(m.mv_vendor_product_performance),
         rp.inventory_kpis(m.mv_product_return_impact),
     )
-    return _publish(rp.ai_business_insights(payloads, model_factory), "executive_insights")
+    return _publish(rp.ai_business_insights(payloads, model_factory), "executive_insights", report_dir)
 
 
 def region_assessments(spark: SparkSession, base: str, model_factory: ModelFactory = template_model) -> DataFrame:
-    return rp.region_assessments(_model(spark, base).mv_monthly_revenue_by_region, model_factory)
+    return _publish(rp.region_assessments(_model(spark, base).mv_monthly_revenue_by_region, model_factory), "region_assessments")
 
 
 def vendor_recommendations(spark: SparkSession, base: str, model_factory: ModelFactory = template_model) -> DataFrame:
-    return rp.vendor_recommendations(_model(spark, base).mv_return_rate_by_vendor, model_factory)
+    return _publish(rp.vendor_recommendations(_model(spark, base).mv_return_rate_by_vendor, model_factory), "vendor_recommendations")

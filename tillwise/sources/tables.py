@@ -86,6 +86,8 @@ def work_root(spark: SparkSession) -> str:
     conf = spark.sparkContext.getConf()
     root = conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not conf.get("spark.master", "").split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tillwise-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -108,8 +110,11 @@ def try_read_parquet(spark: SparkSession, path: str, **options: str) -> DataFram
         for k, v in options.items():
             reader = reader.option(k, v)
         return reader.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        # A folder without data is no error; anything else is.
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def materialize(df: DataFrame, label: str = "materialized") -> DataFrame:
