@@ -34,8 +34,8 @@ PERCENT = 80
 BANDS, BAND_VALUES = 8, 3
 #: Up to eight characters of a word are stepped over; the twelve ahead make a run.
 RUNS = r"(?=(.{1,12}))\S{1,8}\s*"
-_masks = random.Random(7)
-_MASKS = [_masks.getrandbits(63) for _ in range(BANDS * BAND_VALUES)]
+_points = random.Random(7)
+_POINTS = [_points.getrandbits(64) - (1 << 63) for _ in range(BANDS * BAND_VALUES)]
 
 
 def character_runs(line: Column) -> Column:
@@ -44,13 +44,23 @@ def character_runs(line: Column) -> Column:
 
 
 def band_keys(runs: Column) -> Column:
-    """One hash per band of the MinHash signature; each value is the run that comes first under one reordering."""
-    lowest = [_lowest(runs, mask) for mask in _MASKS]
-    return F.array(*[F.xxhash64(F.lit(b), *lowest[b * BAND_VALUES : (b + 1) * BAND_VALUES]) for b in range(BANDS)])
+    """One hash per band of the MinHash signature.
 
+    Hashes lie on a ring. Each value of the signature is the first one from
+    a fixed point on, so two sets agree on it with their Jaccard index as
+    probability. Sorting once is much cheaper than hashing anew for each.
+    """
 
-def _lowest(runs: Column, mask: int) -> Column:
-    return F.array_min(F.transform(runs, lambda run: run.bitwiseXOR(F.lit(mask))))
+    def first_from(ordered: Column, point: int) -> Column:
+        place = F.array_position(F.sort_array(F.concat(ordered, F.array(F.lit(point)))), F.lit(point))
+        return F.coalesce(F.get(ordered, (place - 1).cast("int")), F.get(ordered, F.lit(0)))
+
+    def keys(ordered: Column) -> Column:
+        values = [first_from(ordered, point) for point in _POINTS]
+        return F.array(*[F.xxhash64(F.lit(b), *values[b * BAND_VALUES : (b + 1) * BAND_VALUES]) for b in range(BANDS)])
+
+    # The lambda names the sorted array, which is then computed once.
+    return F.transform(F.array(F.sort_array(runs)), keys)[0]
 
 
 def _lines(docs: DataFrame) -> DataFrame:
