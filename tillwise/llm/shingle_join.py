@@ -26,7 +26,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from math import comb
+from math import ceil, comb, exp, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +42,7 @@ from tillwise.sources.tables import materialize
 #: Cost of one entry in an inverted list, in subset hashes: a list hit moves and compares a whole set.
 LIST_ENTRY_COST = 64
 #: Shingles compared in one task; larger families are cut into pieces that are compared pair by pair.
-TASK_SHINGLES = 2_000_000
+TASK_SHINGLES = 8_000_000
 _SKETCH_WORDS = 16
 _SUBSET = np.uint64(0xD6E8FEB86659FD93)
 
@@ -71,17 +71,26 @@ class Likeness:
     def subsets(self, n: int) -> int:
         return sum(comb(n, d) for d in range(self.spare(n) + 1))
 
-    def blocks(self, largest: int) -> int:
-        """Blocks for pairs whose smaller set has at most ``largest`` shingles: at least one full block agrees."""
-        apart = self.difference(largest, self.largest_partner(largest))
-        return apart + (2 if apart < 10 else 3)
+    def blocks(self, largest: int) -> tuple[int, int]:
+        """Blocks for pairs whose smaller set has at most ``largest`` shingles, and how many of them are spare.
+
+        Linked sets agree on at least one block more than the spare ones,
+        which make up for blocks that happen to be empty.
+        """
+        apart, smallest = self.difference(largest, self.largest_partner(largest)), largest * self.percent / 100
+        spare = 1
+        for _ in range(4):
+            count = apart + 1 + spare
+            empty = count * exp(-smallest / count)
+            spare = max(1, ceil(empty + 4 * sqrt(empty)))
+        return apart + 1 + spare, spare
 
 
 @lru_cache(maxsize=16)
 def light_limit(like: Likeness, list_entry_cost: int = LIST_ENTRY_COST) -> int:
     """The largest size at which listing subsets costs no more than scanning inverted lists, two per block."""
     n = 1
-    while like.spare(n + 1) <= 2 and like.subsets(n + 1) <= 2 * like.blocks(n + 1) * list_entry_cost:
+    while like.spare(n + 1) <= 2 and like.subsets(n + 1) <= 2 * like.blocks(n + 1)[0] * list_entry_cost:
         n += 1
     return n
 
@@ -116,12 +125,12 @@ def set_keys(shingles: np.ndarray, like: Likeness, list_entry_cost: int = LIST_E
         own = int(np.searchsorted(ends, n, side="right")) - 1
         sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(values, dtype=np.uint64)])
         for kind in {own, max(own - 1, 0)}:
-            count = like.blocks(int(ends[kind + 1]) - 1)
+            count, spare = like.blocks(int(ends[kind + 1]) - 1)
             edges = (np.arange(1, count, dtype=np.uint64) * np.uint64(2**64 // count)).astype(np.uint64)
             cuts = np.concatenate([[0], np.searchsorted(shingles, edges), [n]])
             full = cuts[1:] > cuts[:-1]
-            # Blocks that are empty on both sides agree too. There is one spare block (two, if many) for them.
-            if count - int(full.sum()) > (1 if count < 12 else 2):
+            # Blocks that are empty on both sides agree too, so they count where the spare ones do not suffice.
+            if count - int(full.sum()) > spare:
                 full[:] = True
             names = np.arange(count, dtype=np.uint64) + np.uint64(kind << 32) + np.uint64(1 << 62)
             keys.append(mix(mix(names) + sums[cuts[1:]] - sums[cuts[:-1]])[full])
