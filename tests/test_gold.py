@@ -84,6 +84,13 @@ def test_fact_keys_unique_and_stable(spark, odd_dir):
     assert returns.count() == returns.distinct().count()
 
 
+def test_fact_keys_depend_on_content(spark):
+    rows = [("o1", 1.0)] * 3 + [("o2", None), (None, 2.0)]
+    keyed = [dm.with_row_key(spark.createDataFrame(r, "o string, v double").repartition(n), "k").collect() for r, n in ((rows, 1), (rows[::-1], 4))]
+    assert sorted(map(str, keyed[0])) == sorted(map(str, keyed[1]))
+    assert len({r.k for r in keyed[0]}) == len(rows)
+
+
 def test_salted_join_equals_plain_join(spark):
     left = spark.createDataFrame([(i, "hot" if i % 3 else f"k{i}") for i in range(200)], "id long, k string")
     right = spark.createDataFrame([("hot", 1), ("k3", 2), ("k3", 3)], "k string, v int")

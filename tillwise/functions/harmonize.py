@@ -41,6 +41,12 @@ def first_non_null(df: DataFrame, aliases: Sequence[str]) -> Column:
     return F.coalesce(*[F.col(c) for c in cols])
 
 
+def with_missing(df: DataFrame, names: Iterable[str]) -> DataFrame:
+    """``df`` with a null text column for each of ``names`` that it lacks in any letter case."""
+    present = {c.lower() for c in df.columns}
+    return df.withColumns({n: F.lit(None).cast("string") for n in names if n.lower() not in present})
+
+
 def swap_columns(df: DataFrame, a: str, b: str, where: Column) -> DataFrame:
     """Exchange the values of columns ``a`` and ``b`` on rows where ``where`` holds."""
     return df.withColumns(

@@ -1,8 +1,8 @@
 """The star schema: dimensions, the sales and returns facts and the refund bridge.
 
-Surrogate keys are hashes of natural keys (dimensions) or of source row ids
-(facts), so they are unique, identical on every rerun and need no shuffle or
-global counter. Dimension lookups are left joins that keep unmatched fact
+Surrogate keys depend on content alone: dimensions hash their natural keys,
+and facts number their rows within narrow ranges of a hash, so that keys are
+unique and the same rows get the same keys in any file layout. Dimension lookups are left joins that keep unmatched fact
 rows with a null key. A hot product or customer is spread over several
 tasks by a deterministic salt, so one key holding a large share of the
 lines never lands in a single task.
@@ -19,6 +19,8 @@ from tillwise.functions.numeric import money, ratio_half_up
 
 #: Default number of salt buckets for lookups whose key may be hot.
 HOT_KEY_BUCKETS = 8
+#: Lower bits of a fact key, which number the rows of one range of hashes.
+ROW_KEY_BITS = 24
 #: Customer attributes carried on fact rows from their customer lookup, as ``_cust_<name>``.
 CUSTOMER_ATTRS = ("customer_name", "segment", "region")
 
@@ -142,7 +144,6 @@ def dim_customers(clean: DataFrame) -> DataFrame:
 
 def dim_products(clean: DataFrame) -> DataFrame:
     """Every clean product row keyed by its product_id; repeated ids are not merged."""
-    extra = ["_row_id"] if "_row_id" in clean.columns else []
     return clean.select(
         F.xxhash64(F.col("product_id")).alias("product_sk"),
         "product_id",
@@ -150,14 +151,12 @@ def dim_products(clean: DataFrame) -> DataFrame:
         "brand",
         "category",
         "upc",
-        *extra,
     )
 
 
 def dim_vendors(clean: DataFrame) -> DataFrame:
     """Every clean vendor row keyed by its vendor_id; repeated ids are not merged."""
-    extra = ["_row_id"] if "_row_id" in clean.columns else []
-    return clean.select(F.xxhash64(F.col("vendor_id")).alias("vendor_sk"), "vendor_id", "vendor_name", *extra)
+    return clean.select(F.xxhash64(F.col("vendor_id")).alias("vendor_sk"), "vendor_id", "vendor_name")
 
 
 def dim_dates(*dates: Column, sources: Sequence[DataFrame]) -> DataFrame:
@@ -184,8 +183,20 @@ def dim_dates(*dates: Column, sources: Sequence[DataFrame]) -> DataFrame:
     return days.select(date_sk(F.col("date_key")).alias("date_sk"), "date_key", *[v.alias(k) for k, v in attrs.items()])
 
 
-def _row_key(*parts: Column) -> Column:
-    return F.xxhash64(*[F.coalesce(p, F.lit(0).cast("long")) for p in parts])
+def with_row_key(rows: DataFrame, name: str) -> DataFrame:
+    """Add a unique 64-bit key that depends on the rows' content only, first in the table.
+
+    A hash of the content gives the upper bits; rows that share them are
+    numbered in the order of their content. Repeated rows thus get keys of
+    their own. More rows in one range than the lower bits can number raise an
+    error. Queries that don't read the key don't pay for the numbering.
+    """
+    content = [F.col(c) for c in rows.columns]
+    share = F.shiftright(F.xxhash64(*content), ROW_KEY_BITS)
+    n = F.row_number().over(Window.partitionBy(share).orderBy(F.xxhash64(*content), *content)) - 1
+    full = F.raise_error(F.lit(f"too many equal rows for {name}")).cast("long")
+    key = F.shiftleft(share, ROW_KEY_BITS) + F.when(n < 1 << ROW_KEY_BITS, n.cast("long")).otherwise(full)
+    return rows.select(key.alias(name), "*")
 
 
 def fact_sales(
@@ -198,41 +209,19 @@ def fact_sales(
 ) -> DataFrame:
     """Order lines joined to their orders, with customer, product, vendor and date keys.
 
-    ``orders`` and ``lines`` are the clean tables with ``_row_id``;
-    ``products`` and ``vendors`` the dimensions with ``_row_id``. A line
-    matching k product or vendor rows appears k times; ``sales_sk`` hashes the
-    source rows of all joined parts, so it is unique per fact row.
+    Customers and vendors are looked up per order, so the lines, which are
+    the largest table, are shuffled only for their order and their product.
+    A line matching k product or vendor rows appears k times.
     """
-    o = orders.select(
-        "order_id",
-        "customer_id",
-        "vendor_id",
-        "ship_mode",
-        "order_status",
-        "order_purchase_date",
-        F.col("_row_id").alias("_order_rid"),
-    )
-    li = lines.select(
-        "order_id",
-        "product_id",
-        "sales",
-        "quantity",
-        "discount",
-        "profit",
-        "payment_type",
-        F.col("_row_id").alias("_line_rid"),
-    )
-    joined = li.join(o, "order_id", "inner")
+    o = orders.select("order_id", "customer_id", "vendor_id", "ship_mode", "order_status", "order_purchase_date")
+    li = lines.select("order_id", "product_id", "sales", "quantity", "discount", "profit", "payment_type")
     cust = customers.select("customer_id", "customer_sk", *[F.col(a).alias(f"_cust_{a}") for a in CUSTOMER_ATTRS])
-    prod = products.select("product_id", "product_sk", F.col("_row_id").alias("_product_rid"))
-    vend = vendors.select("vendor_id", "vendor_sk", F.col("_row_id").alias("_vendor_rid"))
-    salt = F.col("_line_rid")
-    keyed = salted_join(joined, cust, ["customer_id"], "left", salt, buckets)
-    keyed = salted_join(keyed, prod, ["product_id"], "left", salt, buckets)
-    keyed = keyed.join(vend, "vendor_id", "left")
+    known = salted_join(o, cust, ["customer_id"], "left", F.col("order_id"), buckets)
+    known = known.join(vendors.select("vendor_id", "vendor_sk"), "vendor_id", "left")
+    joined = li.join(known, "order_id")
+    keyed = salted_join(joined, products.select("product_id", "product_sk"), ["product_id"], "left", F.col("order_id"), buckets)
     day = utc_date(F.col("order_purchase_date"))
-    return keyed.select(
-        _row_key(F.col("_order_rid"), F.col("_line_rid"), F.col("_product_rid"), F.col("_vendor_rid")).alias("sales_sk"),
+    rows = keyed.select(
         "order_id",
         "customer_sk",
         "customer_id",
@@ -252,6 +241,7 @@ def fact_sales(
         "payment_type",
         *[f"_cust_{a}" for a in CUSTOMER_ATTRS],
     )
+    return with_row_key(rows, "sales_sk")
 
 
 def fact_returns(
@@ -266,23 +256,13 @@ def fact_returns(
     A return matching k orders gives k rows; an orphan gives one row with
     null customer and vendor.
     """
-    r = returns.select(
-        "order_id",
-        "refund_amount",
-        "return_reason",
-        "return_status",
-        "return_date",
-        F.col("_row_id").alias("_return_rid"),
-    )
-    o = orders.select("order_id", "customer_id", "vendor_id", F.col("_row_id").alias("_order_rid"))
-    joined = r.join(o, "order_id", "left")
+    r = returns.select("order_id", "refund_amount", "return_reason", "return_status", "return_date")
+    joined = r.join(orders.select("order_id", "customer_id", "vendor_id"), "order_id", "left")
     cust = customers.select("customer_id", "customer_sk", *[F.col(a).alias(f"_cust_{a}") for a in CUSTOMER_ATTRS])
-    vend = vendors.select("vendor_id", "vendor_sk", F.col("_row_id").alias("_vendor_rid"))
-    keyed = salted_join(joined, cust, ["customer_id"], "left", F.col("_return_rid"), buckets)
-    keyed = keyed.join(vend, "vendor_id", "left")
+    keyed = salted_join(joined, cust, ["customer_id"], "left", F.col("order_id"), buckets)
+    keyed = keyed.join(vendors.select("vendor_id", "vendor_sk"), "vendor_id", "left")
     day = utc_date(F.col("return_date"))
-    return keyed.select(
-        _row_key(F.col("_return_rid"), F.col("_order_rid"), F.col("_vendor_rid")).alias("return_sk"),
+    rows = keyed.select(
         "order_id",
         "customer_sk",
         "customer_id",
@@ -296,6 +276,7 @@ def fact_returns(
         "return_date",
         *[f"_cust_{a}" for a in CUSTOMER_ATTRS],
     )
+    return with_row_key(rows, "return_sk")
 
 
 def order_lines_with_totals(sales: DataFrame, orders_of_interest: DataFrame | None = None) -> DataFrame:

@@ -65,10 +65,6 @@ SWAPPED_CITY_STATE_FOLDERS = ["Region 4", "Region%204", "Region4"]
 LINEAGE = ["_source_file", "_load_timestamp"]
 
 
-def _carry_row_id(df: DataFrame) -> list[str]:
-    return ["_row_id"] if "_row_id" in df.columns else []
-
-
 def harmonize_customers(raw: DataFrame) -> DataFrame:
     swapped = H.swap_columns(
         raw, "city", "state", H.path_has_folder(F.col("_source_file"), SWAPPED_CITY_STATE_FOLDERS)
@@ -85,7 +81,6 @@ def harmonize_customers(raw: DataFrame) -> DataFrame:
         raw_segment.alias("_raw_segment"),
         F.col("region").alias("_raw_region"),
         *LINEAGE,
-        *_carry_row_id(raw),
     )
 
 
@@ -101,7 +96,6 @@ def harmonize_orders(raw: DataFrame) -> DataFrame:
         F.col("ship_mode").alias("_raw_ship_mode"),
         F.col("order_status").alias("_raw_order_status"),
         *LINEAGE,
-        *_carry_row_id(raw),
     )
 
 
@@ -121,7 +115,6 @@ def harmonize_transactions(raw: DataFrame) -> DataFrame:
         quantity.alias("_raw_quantity"),
         discount.alias("_raw_discount"),
         *LINEAGE,
-        *_carry_row_id(raw),
     )
 
 
@@ -141,7 +134,6 @@ def harmonize_returns(raw: DataFrame) -> DataFrame:
         amount.alias("_raw_refund_amount"),
         when.alias("_raw_return_date"),
         *LINEAGE,
-        *_carry_row_id(raw),
     )
 
 
@@ -153,7 +145,6 @@ def harmonize_products(raw: DataFrame) -> DataFrame:
         F.trim(F.col("categories")).alias("category"),
         H.to_digits(F.col("upc")).alias("upc"),
         *LINEAGE,
-        *_carry_row_id(raw),
     )
 
 
@@ -162,7 +153,6 @@ def harmonize_vendors(raw: DataFrame) -> DataFrame:
         F.trim(F.col("vendor_id")).alias("vendor_id"),
         F.trim(F.col("vendor_name")).alias("vendor_name"),
         *LINEAGE,
-        *_carry_row_id(raw),
     )
 
 
@@ -171,6 +161,7 @@ CUSTOMERS = EntityRecipe(
     raw_table="raw_customers",
     key="customer_id",
     harmonize=harmonize_customers,
+    needs=("city", "state", "region"),
     rules=(
         not_null("customer_id_null", "customer_id"),
         not_null("customer_name_null", "customer_name"),
@@ -186,6 +177,7 @@ ORDERS = EntityRecipe(
     raw_table="raw_orders",
     key="order_id",
     harmonize=harmonize_orders,
+    needs=("order_id", "customer_id", "vendor_id", "ship_mode", "order_status", "order_purchase_date"),
     rules=(
         not_null("order_id_null", "order_id"),
         not_null("customer_id_null", "customer_id"),
@@ -220,6 +212,7 @@ TRANSACTIONS = EntityRecipe(
     raw_table="raw_transactions",
     key="order_id",
     harmonize=harmonize_transactions,
+    needs=("profit", "payment_type"),
     rules=(
         not_null("order_id_null", "order_id"),
         not_null("product_id_null", "product_id"),
@@ -285,6 +278,7 @@ PRODUCTS = EntityRecipe(
     raw_table="raw_products",
     key="product_id",
     harmonize=harmonize_products,
+    needs=("product_id", "product_name", "brand", "categories", "upc"),
     rules=(not_null("product_id_null", "product_id"), not_null("product_name_null", "product_name")),
     columns=("product_id", "product_name", "brand", "category", "upc", *LINEAGE),
     snapshot=("product_id", "product_name"),
@@ -295,6 +289,7 @@ VENDORS = EntityRecipe(
     raw_table="raw_vendors",
     key="vendor_id",
     harmonize=harmonize_vendors,
+    needs=("vendor_id", "vendor_name"),
     rules=(not_null("vendor_id_null", "vendor_id"), not_null("vendor_name_null", "vendor_name")),
     columns=("vendor_id", "vendor_name", *LINEAGE),
     snapshot=("vendor_id", "vendor_name"),
@@ -306,14 +301,13 @@ BY_NAME = {r.entity: r for r in ENTITIES}
 
 
 def flagged(raw: DataFrame, recipe: EntityRecipe) -> DataFrame:
-    """Harmonised rows with one failure flag per rule."""
-    return flag_rules(recipe.harmonize(raw), recipe.rules)
+    """Harmonised rows with one failure flag per rule. Columns that no file has had so far are null."""
+    return flag_rules(recipe.harmonize(H.with_missing(raw, recipe.needs)), recipe.rules)
 
 
-def clean(raw: DataFrame, recipe: EntityRecipe, keep_row_id: bool = False) -> DataFrame:
+def clean(raw: DataFrame, recipe: EntityRecipe) -> DataFrame:
     """Rows passing every rule, with the entity's clean columns."""
-    cols = list(recipe.columns) + (["_row_id"] if keep_row_id and "_row_id" in raw.columns else [])
-    return passing(flagged(raw, recipe)).select(*cols)
+    return passing(flagged(raw, recipe)).select(*recipe.columns)
 
 
 def clean_customers(raw: DataFrame) -> DataFrame:

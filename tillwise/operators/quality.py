@@ -62,6 +62,7 @@ class EntityRecipe:
     rules: tuple[Rule, ...]
     columns: tuple[str, ...]
     snapshot: tuple[str, ...]
+    needs: tuple[str, ...] = ()
     lineage: tuple[str, ...] = field(default=("_source_file", "_load_timestamp"))
 
     @property
@@ -149,6 +150,18 @@ def expectation_counts(flagged: DataFrame, recipe: EntityRecipe) -> DataFrame:
     )
 
 
+def file_rule_counts(flagged: DataFrame, recipe: EntityRecipe) -> DataFrame:
+    """Per source file and rule: rows that pass and fail it, and rows of the file that pass every rule."""
+    failed = [F.count_if(F.col(r.column)).alias(r.column) for r in recipe.rules]
+    totals = flagged.groupBy(F.col("_source_file").alias("source_file")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_if(~F.col(ANY_FAILURE)).alias("clean_rows"), *failed
+    )
+    per_rule = F.array(*[F.struct(F.lit(r.flag).alias("rule"), F.col(r.column).alias("failed_rows")) for r in recipe.rules])
+    return totals.select("source_file", "_rows", "clean_rows", F.inline(per_rule)).select(
+        F.lit(recipe.entity).alias("entity"), "source_file", "rule", (F.col("_rows") - F.col("failed_rows")).alias("passed_rows"), "failed_rows", "clean_rows"
+    )
+
+
 def entity_counts(flagged: DataFrame, recipe: EntityRecipe) -> DataFrame:
     """One row of reconciliation counts for an entity, from one aggregate pass.
 

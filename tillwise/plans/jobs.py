@@ -6,6 +6,8 @@ Every function returns a lazy DataFrame over the whole tables in ``base``
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,29 +18,27 @@ from tillwise.operators import reports as rp
 from tillwise.operators import retrieval as rt
 from tillwise.operators import marts as mv
 from tillwise.operators import quality as dq
+from tillwise.operators import questions as qs
 from tillwise.operators import scoring as fr
 from tillwise.operators.generation import ModelFactory, template_model
 from tillwise.operators.knn import knn_join
 from tillwise.plans.model import RetailModel
-from tillwise.sources.tables import fresh_dir, materialize, read_table, write_table
+from tillwise.sources.tables import fresh_dir, materialize, read_stored, read_table, store_table
 
 
 def _model(spark: SparkSession, base: str) -> RetailModel:
     return RetailModel(spark, base)
 
 
-def _publish(df: DataFrame, name: str, folder: str | None = None, mode: str = "overwrite") -> DataFrame:
-    """Write a report table once and return it as written.
+def _publish(df: DataFrame, name: str, folder: str | None = None, append: bool = False) -> DataFrame:
+    """Store a report once and return it as written, so that generated text is never generated again.
 
-    It replaces the table of that name in ``folder``, or is appended to it.
+    It replaces the table of that name in ``folder``, or is added to it.
     Without a folder it goes to a new one in the shared work area.
-
-    Generated text is not reproducible, so the report is read back from the
-    written files instead of being recomputed by later jobs.
     """
     folder = folder or fresh_dir(df.sparkSession, "reports")
-    write_table(df, folder, name, mode=mode)
-    return read_table(df.sparkSession, folder, name)
+    store_table(df, folder, name, append)
+    return read_stored(df.sparkSession, folder, name)
 
 
 # Silver and quality
@@ -46,32 +46,32 @@ def _publish(df: DataFrame, name: str, folder: str | None = None, mode: str = "o
 
 def clean_customers(spark: SparkSession, base: str) -> DataFrame:
     """Harmonised customers passing rules 1-4."""
-    return _model(spark, base).clean_public("customers")
+    return _model(spark, base).clean("customers")
 
 
 def clean_orders(spark: SparkSession, base: str) -> DataFrame:
     """Orders with standard ship modes and statuses and parsed dates, passing rules 5-9."""
-    return _model(spark, base).clean_public("orders")
+    return _model(spark, base).clean("orders")
 
 
 def clean_transactions(spark: SparkSession, base: str) -> DataFrame:
     """Typed order lines passing rules 10-14."""
-    return _model(spark, base).clean_public("transactions")
+    return _model(spark, base).clean("transactions")
 
 
 def clean_returns(spark: SparkSession, base: str) -> DataFrame:
     """Unified returns with mapped statuses, amounts and dates, passing rules 15-19."""
-    return _model(spark, base).clean_public("returns")
+    return _model(spark, base).clean("returns")
 
 
 def clean_products(spark: SparkSession, base: str) -> DataFrame:
     """Trimmed products with repaired UPCs, passing rules 20-21."""
-    return _model(spark, base).clean_public("products")
+    return _model(spark, base).clean("products")
 
 
 def clean_vendors(spark: SparkSession, base: str) -> DataFrame:
     """Trimmed vendors with an id and a name."""
-    return _model(spark, base).clean_public("vendors")
+    return _model(spark, base).clean("vendors")
 
 
 def rejected_records(spark: SparkSession, base: str) -> DataFrame:
@@ -110,12 +110,12 @@ def dim_customers(spark: SparkSession, base: str) -> DataFrame:
 
 def dim_products(spark: SparkSession, base: str) -> DataFrame:
     """Every clean product row with a surrogate key."""
-    return _model(spark, base).public_dim_products()
+    return _model(spark, base).dim_products
 
 
 def dim_vendors(spark: SparkSession, base: str) -> DataFrame:
     """Every clean vendor row with a surrogate key."""
-    return _model(spark, base).public_dim_vendors()
+    return _model(spark, base).dim_vendors
 
 
 def dim_dates(spark: SparkSession, base: str) -> DataFrame:
@@ -247,6 +247,44 @@ def slow_movers(spark: SparkSession, base: str) -> DataFrame:
     return mv.slow_movers(_model(spark, base).mv_slow_moving_products)
 
 
+# Sales and returns side by side
+
+
+def category_return_costs(spark: SparkSession, base: str) -> DataFrame:
+    """Return cost per product category relative to its sales."""
+    m = _model(spark, base)
+    return qs.category_return_costs(m.fact_sales, m.bridge_return_products, m.dim_products)
+
+
+def customer_sales_and_returns(spark: SparkSession, base: str) -> DataFrame:
+    """Sales, refunds and return rate per customer."""
+    m = _model(spark, base)
+    return qs.customer_sales_and_returns(m.fact_sales, m.fact_returns, m.dim_customers)
+
+
+def over_refunded_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Orders that were refunded more than they were worth."""
+    m = _model(spark, base)
+    return qs.over_refunded_orders(m.clean("returns"), m.clean("transactions"), m.clean("orders"))
+
+
+def revenue_overstatement(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue counted more than once because customers have several records."""
+    m = _model(spark, base)
+    return qs.revenue_overstatement(m.clean("customers"), m.dim_customers, m.fact_sales)
+
+
+def stock_reallocation(spark: SparkSession, base: str) -> DataFrame:
+    """Where to move the stock of products that sell slowly in a region."""
+    m = _model(spark, base)
+    return qs.stock_reallocation(m.mv_slow_moving_products, m.mv_product_return_impact)
+
+
+def vendor_return_concentration(spark: SparkSession, base: str) -> DataFrame:
+    """How much of a vendor's return cost its costliest product causes."""
+    return qs.vendor_return_concentration(_model(spark, base).mv_vendor_product_performance)
+
+
 # Returns fraud
 
 
@@ -333,6 +371,12 @@ def vendor_documents(spark: SparkSession, base: str) -> DataFrame:
     return rt.vendor_documents(_model(spark, base).mv_return_rate_by_vendor)
 
 
+def vendor_region_documents(spark: SparkSession, base: str) -> DataFrame:
+    """One retrieval text per vendor and customer region."""
+    m = _model(spark, base)
+    return rt.vendor_region_documents(qs.vendor_region_sales(m.fact_sales, m.fact_returns, m.dim_customers, m.dim_vendors))
+
+
 def retrieval_corpus(spark: SparkSession, base: str) -> DataFrame:
     return _corpus(_model(spark, base))
 
@@ -363,11 +407,11 @@ def product_qa(
     encoder_factory: rt.EncoderFactory = rt.hashing_encoder,
     model_factory: ModelFactory = template_model,
     report_dir: str | None = None,
-    mode: str = "overwrite",
+    append: bool = False,
 ) -> DataFrame:
-    """Answer every shopper question from its five nearest documents; ``mode="append"`` keeps earlier answers."""
+    """Answer every shopper question from its five nearest documents; ``append`` keeps earlier answers."""
     questions = read_table(spark, base, "shopper_questions")
-    return _publish(rt.qa_history(questions, _contexts(spark, base, encoder_factory), model_factory), "rag_query_history", report_dir, mode)
+    return _publish(rt.qa_history(questions, _contexts(spark, base, encoder_factory), model_factory), "rag_query_history", report_dir, append)
 
 
 # Reports
@@ -382,7 +426,7 @@ def dq_audit_report(
 def fraud_investigation_report(
     spark: SparkSession, base: str, model_factory: ModelFactory = template_model, report_dir: str | None = None
 ) -> DataFrame:
-    return _publish(rp.flagged_return_customers(_model(spark, base).return_anomaly_scores, model_factory), "fraud_investigation_report", report_dir)
+    return _publish(rp.flagged_return_customers(_model(spark, base).return_anomaly_scores, model_factory), "flagged_return_customers", report_dir)
 
 
 def executive_insights(
@@ -394,7 +438,37 @@ def executive_insights(
         rp.vendor_kpis(m.mv_vendor_product_performance),
         rp.inventory_kpis(m.mv_product_return_impact),
     )
-    return _publish(rp.ai_business_insights(payloads, model_factory), "executive_insights", report_dir)
+    return _publish(rp.ai_business_insights(payloads, model_factory), "ai_business_insights", report_dir)
+
+
+def reports_refresh(
+    spark: SparkSession, base: str, report_dir: str | None = None, append_answers: bool = False, model_factory: ModelFactory = template_model
+) -> DataFrame:
+    """Store the four reports as named tables in ``report_dir`` and count their rows and failed model calls.
+
+    A rerun replaces the tables; with ``append_answers`` the question history
+    keeps earlier runs.
+    """
+    folder = report_dir or fresh_dir(spark, "reports")
+    dq_audit_report(spark, base, model_factory, folder)
+    fraud_investigation_report(spark, base, model_factory, folder)
+    product_qa(spark, base, model_factory=model_factory, report_dir=folder, append=append_answers)
+    executive_insights(spark, base, model_factory, folder)
+    written = {
+        "dq_audit_report": "ai_explanation",
+        "flagged_return_customers": "investigation_brief",
+        "rag_query_history": "answer",
+        "ai_business_insights": "executive_summary",
+    }
+    counts = [
+        read_stored(spark, folder, table).agg(
+            F.lit(table).alias("table_name"),
+            F.count(F.lit(1)).alias("row_count"),
+            F.count_if(F.col(text).startswith(gen.FAILURE_PREFIX)).alias("failed_calls"),
+        )
+        for table, text in written.items()
+    ]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def region_assessments(spark: SparkSession, base: str, model_factory: ModelFactory = template_model) -> DataFrame:

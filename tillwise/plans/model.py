@@ -18,7 +18,8 @@ from tillwise.operators import entities as en
 from tillwise.operators import marts as mv
 from tillwise.operators import quality as dq
 from tillwise.operators import scoring as fr
-from tillwise.sources.tables import read_raw, read_table
+from tillwise.sources.tables import read_stored, read_table
+from tillwise.streaming.silver import read_clean
 
 
 class RetailModel:
@@ -43,36 +44,26 @@ class RetailModel:
         self.buckets = buckets
         self.silver = silver
 
-    def _stored(self, layer: str | None, name: str) -> DataFrame | None:
-        return read_table(self.spark, layer, name) if layer else None
-
     def preload(self, layer: str, names: tuple[str, ...]) -> "RetailModel":
         """Use the tables ``names`` as written under ``layer`` instead of recomputing them."""
         for name in names:
-            self.__dict__[name] = read_table(self.spark, layer, name)
+            self.__dict__[name] = read_stored(self.spark, layer, name)
         return self
 
     # Silver
 
     def raw(self, table: str) -> DataFrame:
         if table not in self._raw:
-            self._raw[table] = read_raw(self.spark, self.base, table, with_row_id=True)
+            self._raw[table] = read_table(self.spark, self.base, table)
         return self._raw[table]
 
     def flagged(self, entity: str) -> DataFrame:
         recipe = en.BY_NAME[entity]
         return en.flagged(self.raw(recipe.raw_table), recipe)
 
-    def clean(self, entity: str, keep_row_id: bool = True) -> DataFrame:
+    def clean(self, entity: str) -> DataFrame:
         recipe = en.BY_NAME[entity]
-        if self.silver:
-            from tillwise.plans.pipeline import read_clean
-
-            return read_clean(self.spark, self.silver, recipe, keep_row_id)
-        return en.clean(self.raw(recipe.raw_table), recipe, keep_row_id=keep_row_id)
-
-    def clean_public(self, entity: str) -> DataFrame:
-        return self.clean(entity, keep_row_id=False)
+        return read_clean(self.spark, self.silver, recipe) if self.silver else en.clean(self.raw(recipe.raw_table), recipe)
 
     def rejected_records(self) -> DataFrame:
         parts = [dq.quarantine(self.flagged(r.entity), r) for r in en.ENTITIES]
@@ -102,7 +93,7 @@ class RetailModel:
 
     @cached_property
     def dim_customers(self) -> DataFrame:
-        return dm.dim_customers(self.clean("customers", keep_row_id=False))
+        return dm.dim_customers(self.clean("customers"))
 
     @cached_property
     def dim_products(self) -> DataFrame:
@@ -114,8 +105,8 @@ class RetailModel:
 
     @cached_property
     def dim_dates(self) -> DataFrame:
-        orders = self.clean("orders", keep_row_id=False)
-        returns = self.clean("returns", keep_row_id=False)
+        orders = self.clean("orders")
+        returns = self.clean("returns")
         return dm.dim_dates(F.col("order_purchase_date"), F.col("return_date"), sources=[orders, returns])
 
     @cached_property
@@ -195,14 +186,6 @@ class RetailModel:
     def return_anomaly_scores(self) -> DataFrame:
         return fr.return_anomaly_scores(self.return_profiles, self.fraud_thresholds)
 
-    # Public projections of gold tables (internal row ids removed)
-
-    def public_dim_products(self) -> DataFrame:
-        return self.dim_products.drop("_row_id")
-
-    def public_dim_vendors(self) -> DataFrame:
-        return self.dim_vendors.drop("_row_id")
-
 
 MART_NAMES = (
     "mv_revenue_by_region",

@@ -1,176 +1,111 @@
 """The refresh pipeline: bronze → silver (with quarantine and audit) → gold → marts.
 
 Every layer is written before the next one reads it, so lineage is cut at
-each layer: a lost executor recomputes at most one layer's stage, never
-the whole chain. Silver counts are observed while the clean tables are
-written (``DataFrame.observe``), so the audit costs no extra pass over the
-raw rows. Layer folders live in the shared work area named by the
-session's ``spark.checkpoint.dir`` unless given explicitly.
+each layer: a lost executor recomputes at most one layer's stage, never the
+whole chain. Silver takes in new bronze files only; gold tables and marts are
+replaced by new versions, and the former ones stay readable until then.
+Layer folders live in the shared work area named by the session's
+``spark.checkpoint.dir`` unless given explicitly.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tillwise.operators import dimensional as dm
 from tillwise.operators import entities as en
 from tillwise.operators import quality as dq
+from tillwise.operators.questions import order_status_history
 from tillwise.plans.model import MART_NAMES, RetailModel
-from tillwise.sources.tables import RAW_TABLES, fresh_dir, read_table, write_counted, write_table
-from tillwise.streaming.incremental import ingest_incremental, read_bronze
-
-GOLD_TABLES = (
-    "dim_customers",
-    "dim_products",
-    "dim_vendors",
-    "dim_dates",
-    "fact_sales",
-    "fact_returns",
-    "bridge_return_products",
-)
-SILVER_EXTRA = ("rejected_records", "audit_log")
-#: Partition column of the checked silver rows: true for rows failing a rule.
-FAILED = "_failed"
-
-_SUMMARY = StructType(
-    [
-        StructField("entity", StringType()),
-        StructField("bronze_count", LongType()),
-        StructField("silver_count", LongType()),
-        StructField("failed_rows", LongType()),
-        StructField("quarantine_rows", LongType()),
-    ]
-)
-_COUNTS = StructType([StructField("table_name", StringType()), StructField("row_count", LongType())])
-
-
-def _count(spark: SparkSession, base: str, name: str) -> int:
-    return read_table(spark, base, name).count()
-
-
-def harmonize_silver(
-    spark: SparkSession, bronze: RetailModel, silver_dir: str, run_time: dt.datetime | None = None
-) -> DataFrame:
-    """Write the six clean tables, the quarantine, the audit log and expectation metrics.
+from tillwise.sources.tables import RAW_TABLES, fresh_dir, read_stored, read_table, store_table
+from tillwise.streaming.incremental import bronze_table_path, ingest_incremental, read_bronze
+from tillwise.streaming.silver import clean_batch, read_clean, read_rejected, read_rule_counts, refresh_silver
+
+_COUNTS = "table_name string, row_count long"
+
+
+def reconcile_silver(spark: SparkSession, silver_dir: str) -> DataFrame:
+    """Store the audit log and the expectation metrics of the silver tables as they are now.
 
-    Each raw table is scanned once: its harmonised, flagged rows are written
-    as ``checked_<entity>`` partitioned by ``_failed``. The passing partition
-    is the clean table; the quarantine is exploded from the failing
-    partition alone. Rule counts are observed during that single write.
     Returns one row per entity: bronze_count, silver_count, failed_rows and
-    quarantine_rows.
+    quarantine_rows. All of them add up the rule counts of the batches, so
+    neither bronze nor the clean tables are read again.
     """
-    stamp = F.lit(run_time or dt.datetime.now(dt.timezone.utc)).cast("timestamp")
-    summary, metric_rows, audit_rows = [], [], []
-    for recipe in en.ENTITIES:
-        flagged = bronze.flagged(recipe.entity)
-        observation = Observation(f"silver_{recipe.entity}")
-        any_fail = F.col(dq.ANY_FAILURE)
-        failures = sum((F.col(r.column).cast("long") for r in recipe.rules), F.lit(0).cast("long"))
-        observed = flagged.observe(
-            observation,
-            F.count(F.lit(1)).alias("bronze"),
-            F.count_if(~any_fail).alias("silver"),
-            F.count_if(any_fail).alias("failed"),
-            F.coalesce(F.sum(failures), F.lit(0)).alias("quarantined"),
-            *[F.count_if(F.col(r.column)).alias(r.column) for r in recipe.rules],
-        )
-        keep = list(dict.fromkeys([*recipe.columns, "_row_id", recipe.key, *recipe.snapshot, *[r.column for r in recipe.rules]]))
-        checked = observed.select(*keep, F.col(dq.ANY_FAILURE).alias(FAILED))
-        write_table(checked, silver_dir, checked_table(recipe), partition_by=[FAILED])
-        m = observation.get
-        summary.append((recipe.entity, m["bronze"], m["silver"], m["failed"], m["quarantined"]))
-        metric_rows += [(recipe.entity, r.flag, m["bronze"] - m[r.column], m[r.column]) for r in recipe.rules]
-        audit_rows.append((recipe.entity, m["bronze"], m["silver"], m["failed"]))
-    failing = [
-        dq.quarantine(read_checked(spark, silver_dir, r, failed=True).withColumn(dq.ANY_FAILURE, F.lit(True)), r, stamp)
-        for r in en.ENTITIES
-    ]
-    rejected = failing[0]
-    for part in failing[1:]:
-        rejected = rejected.unionByName(part)
-    write_table(rejected, silver_dir, "rejected_records")
-    stored = read_table(spark, silver_dir, "rejected_records")
-    distinct_pairs = stored.groupBy(dq.entity_of(F.col("source_table")).alias("entity")).agg(
-        F.count_distinct(F.struct("record_key", "_source_file")).alias("rejected_count")
-    )
-    counts = spark.createDataFrame(audit_rows, "entity string, bronze_count long, silver_count long, rejected_rows long")
-    audit = dq.audit_log(
-        counts.join(distinct_pairs, "entity", "left").withColumn(
-            "rejected_count", F.coalesce(F.col("rejected_count"), F.lit(0)).cast("long")
-        ),
-        stamp,
+    sums = [F.sum(c).alias(c) for c in ("passed_rows", "failed_rows", "clean_rows")]
+    rules = read_rule_counts(spark, silver_dir).groupBy("entity", "rule").agg(*sums)
+    store_table(rules.drop("clean_rows"), silver_dir, "expectation_metrics")
+    entities = spark.createDataFrame([(r.entity,) for r in en.ENTITIES], "entity string")
+    found = rules.groupBy("entity").agg(
+        F.max(F.col("passed_rows") + F.col("failed_rows")).alias("bronze_count"),
+        F.max("clean_rows").alias("silver_count"),
+        F.sum("failed_rows").alias("quarantine_rows"),
     )
-    write_table(audit, silver_dir, "audit_log")
-    write_table(
-        spark.createDataFrame(metric_rows, "entity string, rule string, passed_rows long, failed_rows long"),
-        silver_dir,
-        "expectation_metrics",
+    counts = entities.join(found, "entity", "left").na.fill(0).withColumn("failed_rows", F.col("bronze_count") - F.col("silver_count"))
+    keys = (
+        read_rejected(spark, silver_dir)
+        .groupBy(dq.entity_of(F.col("source_table")).alias("entity"))
+        .agg(F.count_distinct(F.struct("record_key", "_source_file")).alias("rejected_count"))
     )
-    return spark.createDataFrame(summary, _SUMMARY)
+    audited = counts.withColumnRenamed("failed_rows", "rejected_rows").join(keys, "entity", "left").na.fill(0)
+    store_table(dq.audit_log(audited), silver_dir, "audit_log")
+    return counts.select("entity", "bronze_count", "silver_count", "failed_rows", "quarantine_rows")
 
 
-def checked_table(recipe: en.EntityRecipe) -> str:
-    return f"checked_{recipe.entity}"
+def clean_all(spark: SparkSession, base: str, silver_dir: str) -> DataFrame:
+    """Write the silver tables from the raw tables under ``base`` in one batch and reconcile them."""
+    for recipe in en.ENTITIES:
+        clean_batch(read_table(spark, base, recipe.raw_table), recipe, silver_dir)
+    return reconcile_silver(spark, silver_dir)
 
 
-def read_checked(spark: SparkSession, silver_dir: str, recipe: en.EntityRecipe, failed: bool) -> DataFrame:
-    """One partition of an entity's checked rows (only that partition's files are read)."""
-    rows = read_table(spark, silver_dir, checked_table(recipe))
-    flag = F.col(FAILED).cast("string") == F.lit("true")
-    return rows.where(flag if failed else ~flag).drop(FAILED)
+DIMENSIONS = ("dim_customers", "dim_products", "dim_vendors", "dim_dates")
+FACTS = ("fact_sales", "fact_returns")
 
 
-def read_clean(spark: SparkSession, silver_dir: str, recipe: en.EntityRecipe, keep_row_id: bool = True) -> DataFrame:
-    """The clean table of an entity: the passing partition of its checked rows."""
-    cols = [*recipe.columns, *(["_row_id"] if keep_row_id else [])]
-    return read_checked(spark, silver_dir, recipe, failed=False).select(*cols)
+BRIDGE = "bridge_return_products"
+GOLD_TABLES = (*DIMENSIONS, *FACTS, BRIDGE)
 
 
-DIMENSIONS = ("dim_customers", "dim_products", "dim_vendors", "dim_dates")
-FACTS = ("fact_sales", "fact_returns")
+def refresh_status_history(spark: SparkSession, orders_dir: str, silver_dir: str, checkpoint_dir: str) -> DataFrame:
+    """Clean the order files that are new in ``orders_dir`` and replace the table of order status periods."""
+    refresh_silver(spark, {en.ORDERS.raw_table: orders_dir}, silver_dir, checkpoint_dir)
+    store_table(order_status_history(read_clean(spark, silver_dir, en.ORDERS)), silver_dir, "order_status_history")
+    return read_stored(spark, silver_dir, "order_status_history")
 
 
 def build_gold(spark: SparkSession, silver_dir: str, gold_dir: str) -> DataFrame:
     """Write dimensions, then facts, then the bridge; each step reads the tables written before it."""
-    counts = {}
-    for name in DIMENSIONS:
-        counts[name] = write_counted(getattr(RetailModel(spark, None, silver=silver_dir), name), gold_dir, name)
-    with_dims = RetailModel(spark, None, silver=silver_dir).preload(gold_dir, DIMENSIONS)
-    for name in FACTS:
-        counts[name] = write_counted(getattr(with_dims, name), gold_dir, name)
-    with_facts = RetailModel(spark, None, silver=silver_dir).preload(gold_dir, DIMENSIONS + FACTS)
-    counts["bridge_return_products"] = write_counted(with_facts.bridge_return_products, gold_dir, "bridge_return_products")
-    return spark.createDataFrame([(name, counts[name]) for name in GOLD_TABLES], _COUNTS)
+    counts, written = [], ()
+    for step in (DIMENSIONS, FACTS, (BRIDGE,)):
+        model = RetailModel(spark, None, silver=silver_dir).preload(gold_dir, written)
+        counts += [(name, store_table(dm.public(getattr(model, name)), gold_dir, name)) for name in step]
+        written += step
+    return spark.createDataFrame(counts, _COUNTS)
 
 
 def refresh_marts(spark: SparkSession, gold_dir: str, metrics_dir: str) -> DataFrame:
-    """Recompute and overwrite the nine marts from the gold tables."""
+    """Recompute and replace the nine marts from the gold tables."""
     model = RetailModel(spark, None).preload(gold_dir, GOLD_TABLES)
-    rows = [(name, write_counted(getattr(model, name), metrics_dir, name)) for name in MART_NAMES]
-    return spark.createDataFrame(rows, _COUNTS)
+    return spark.createDataFrame([(name, store_table(getattr(model, name), metrics_dir, name)) for name in MART_NAMES], _COUNTS)
 
 
 def silver_harmonize(spark: SparkSession, base: str, silver_dir: str | None = None) -> DataFrame:
     """Silver layer from the raw tables under ``base`` read as bronze."""
-    out = silver_dir or fresh_dir(spark, "silver")
-    return harmonize_silver(spark, RetailModel(spark, base), out)
+    return clean_all(spark, base, silver_dir or fresh_dir(spark, "silver"))
 
 
 def gold_model_build(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
     """Silver, then the star schema, from the raw tables under ``base``."""
     work = work_dir or fresh_dir(spark, "gold-build")
-    harmonize_silver(spark, RetailModel(spark, base), f"{work}/silver")
+    clean_all(spark, base, f"{work}/silver")
     return build_gold(spark, f"{work}/silver", f"{work}/gold")
 
 
 def marts_refresh(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
     """Silver, gold and the nine marts from the raw tables under ``base``."""
     work = work_dir or fresh_dir(spark, "marts")
-    harmonize_silver(spark, RetailModel(spark, base), f"{work}/silver")
+    clean_all(spark, base, f"{work}/silver")
     build_gold(spark, f"{work}/silver", f"{work}/gold")
     return refresh_marts(spark, f"{work}/gold", f"{work}/metrics")
 
@@ -181,31 +116,23 @@ def retail_refresh(
     work_dir: str,
     label: str | None = None,
 ) -> DataFrame:
-    """Full refresh from landed files: incremental bronze, silver, gold and marts.
+    """Full refresh from landed files: incremental bronze and silver, then gold and marts.
 
-    ``work_dir`` holds the layers and the landing checkpoint; rerunning with
-    the same ``work_dir`` lands only files not landed before and rebuilds
-    the downstream layers. Returns (layer, table_name, row_count) per table.
+    ``work_dir`` holds the layers and the checkpoints. Rerunning with the same
+    ``work_dir`` lands and cleans only new files and replaces gold and marts.
+    Returns (layer, table_name, row_count) per table.
     """
     bronze_dir, silver_dir = f"{work_dir}/bronze", f"{work_dir}/silver"
     gold_dir, metrics_dir = f"{work_dir}/gold", f"{work_dir}/metrics"
     ingest_incremental(spark, landing_dir, bronze_dir, f"{work_dir}/checkpoints/landing", label)
-    raw = {}
     rows = []
     for table in RAW_TABLES:
         bronze = read_bronze(spark, bronze_dir, table)
-        if bronze is None:
-            raise ValueError(f"no files landed for {table}")
-        raw[table] = bronze.withColumn(
-            "_row_id", F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
-        )
-        rows.append(("bronze", table, bronze.count()))
-    silver = {r.entity: r.silver_count for r in harmonize_silver(spark, RetailModel(spark, None, raw=raw), silver_dir).collect()}
-    rows += [("silver", r.clean_table, silver[r.entity]) for r in en.ENTITIES]
-    rows += [("silver", name, _count(spark, silver_dir, name)) for name in SILVER_EXTRA]
-    gold = build_gold(spark, silver_dir, gold_dir).collect()
-    rows += [("gold", r.table_name, r.row_count) for r in gold]
-    marts = refresh_marts(spark, gold_dir, metrics_dir).collect()
-    rows += [("metrics", r.table_name, r.row_count) for r in marts]
+        rows.append(("bronze", table, 0 if bronze is None else bronze.count()))
+    refresh_silver(spark, {t: bronze_table_path(bronze_dir, t) for t in RAW_TABLES}, silver_dir, f"{work_dir}/checkpoints/silver")
+    silver = reconcile_silver(spark, silver_dir).collect()
+    rows += [("silver", en.BY_NAME[r.entity].clean_table, r.silver_count) for r in silver]
+    rows += [("silver", "rejected_records", sum(r.quarantine_rows for r in silver)), ("silver", "audit_log", len(silver))]
+    rows += [("gold", r.table_name, r.row_count) for r in build_gold(spark, silver_dir, gold_dir).collect()]
+    rows += [("metrics", r.table_name, r.row_count) for r in refresh_marts(spark, gold_dir, metrics_dir).collect()]
     return spark.createDataFrame(rows, "layer string, table_name string, row_count long")
-

@@ -1,9 +1,10 @@
 """Reading and writing stored tables.
 
 A table is a Parquet dataset named ``<name>.parquet`` (a file or a folder)
-under a base path. Raw rows can carry a stable ``_row_id`` derived from the
-file and the row's position in it, which gives fact rows unique, rerun-stable
-keys without a shuffle.
+under a base path. Tables that are rewritten regularly are kept in versions:
+each run writes a new folder, and a list of versions names the folders that
+make up the current table. A run that fails leaves the former version as it
+was. Old versions are never removed here.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 RAW_TABLES = ("raw_customers", "raw_orders", "raw_transactions", "raw_returns", "raw_products", "raw_vendors")
@@ -23,15 +24,6 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def write_counted(df: DataFrame, base: str, name: str, mode: str = "overwrite") -> int:
-    """Write table ``name`` and return how many rows were written, counted during the write."""
-    from pyspark.sql import Observation
-
-    observation = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
-    write_table(df.observe(observation, F.count(F.lit(1)).alias("rows")), base, name, mode=mode)
-    return int(observation.get["rows"])
-
-
 def read_table(spark: SparkSession, base: str, name: str, streaming: bool = False, max_files_per_batch: int = 1000) -> DataFrame:
     """Scan a stored table as a snapshot, or as a stream of the files appended to it."""
     if not streaming:
@@ -40,19 +32,6 @@ def read_table(spark: SparkSession, base: str, name: str, streaming: bool = Fals
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_batch).parquet(table_path(base, name))
 
 
-def row_id() -> Column:
-    """Stable id of a scanned Parquet row: hash of its file and position in that file."""
-    return F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
-
-
-def read_raw(spark: SparkSession, base: str, name: str, with_row_id: bool = False) -> DataFrame:
-    """Scan a raw table, optionally adding ``_row_id``."""
-    df = read_table(spark, base, name)
-    if with_row_id:
-        df = df.withColumn("_row_id", row_id())
-    return df
-
-
 def write_table(
     df: DataFrame,
     base: str,
@@ -76,6 +55,36 @@ def write_table(
     return path
 
 
+def _current_parts(spark: SparkSession, base: str, name: str) -> list[str]:
+    """Folders of the current version of a table, relative to the table's own; none if it was never written."""
+    versions = try_read_parquet(spark, f"{base.rstrip('/')}/{name}.versions")
+    if versions is None:
+        return []
+    return versions.agg(F.max_by("parts", F.struct("written_at", "parts"))).first()[0]
+
+
+def store_table(df: DataFrame, base: str, name: str, append: bool = False) -> int:
+    """Make ``df`` the new content of table ``name`` under ``base``, or add its rows, and return how many were written.
+
+    Readers see the former version until all rows are written.
+    """
+    spark, part = df.sparkSession, uuid.uuid4().hex
+    kept = _current_parts(spark, base, name) if append else []
+    written = Observation(f"rows_{part}")
+    df.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(f"{base.rstrip('/')}/{name}/{part}")
+    version = spark.createDataFrame([([*kept, part],)], "parts array<string>").withColumn("written_at", F.current_timestamp())
+    version.coalesce(1).write.mode("append").parquet(f"{base.rstrip('/')}/{name}.versions")
+    return int(written.get["rows"])
+
+
+def read_stored(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """The current version of a table written by ``store_table``."""
+    parts = _current_parts(spark, base, name)
+    if not parts:
+        raise ValueError(f"no table {name} has been stored in {base}")
+    return spark.read.parquet(*[f"{base.rstrip('/')}/{name}/{part}" for part in parts])
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables and stream checkpoints.
 
