@@ -148,22 +148,24 @@ def _set_id(shingles: np.ndarray) -> np.uint64:
     return mix(mix(shingles + np.uint64(7)).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(shingles)))[0]
 
 
-def _lists(parts: list[np.ndarray], kind) -> pa.Array:
-    ends = np.cumsum([0, *map(len, parts)])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*parts, np.zeros(0, np.uint64)]).view(kind)))
+def _index(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [(len(s), _set_id(s)) for s in _sets(batch.column(1), width)]
+            ids = np.array([x[1] for x in sets], dtype=np.uint64).view(np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x[0] for x in sets], pa.int64()), pa.array(ids)], names=["id", "n", "set_id"])
 
+    return run
 
-def _index(like: Likeness):
+
+def _keys(like: Likeness):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 2000):
-                rows = batch.slice(at, 2000)
-                sets = [(len(s), _set_id(s), set_keys(s, like)) for s in _sets(rows.column(1), like.width)]
-                ids = np.array([x[1] for x in sets], dtype=np.uint64).view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), pa.array([x[0] for x in sets], pa.int64()), pa.array(ids), _lists([x[2] for x in sets], np.int64)],
-                    names=["id", "n", "set_id", "keys"],
-                )
+            for at in range(0, batch.num_rows, 500):
+                sets = [(_set_id(s), set_keys(s, like)) for s in _sets(batch.slice(at, 500).column(0), like.width)]
+                ids = np.repeat(np.array([x[0] for x in sets], dtype=np.uint64), [len(x[1]) for x in sets])
+                keys = np.concatenate([x[1] for x in sets])
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(ids.view(np.int64))], names=["k", "set_id"])
 
     return run
 
@@ -233,12 +235,16 @@ def similar_components(docs: DataFrame, text: str = "text", key: str = "doc_id",
     spark = docs.sparkSession
     ship_package(spark)
     plain = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("t"))
-    index = materialize(plain.mapInArrow(_index(like), "id long, n long, set_id long, keys array<long>"), "shingle_index")
-    keys = index.where(F.col("id").isNotNull()).select(F.explode("keys").alias("k"), "set_id")
+    index = materialize(plain.mapInArrow(_index(like.width), "id long, n long, set_id long"), "shingle_index")
+    # Keys take more room than the texts, so they are computed twice and never stored.
+    keys = plain.where(F.col("id").isNotNull()).select("t").mapInArrow(_keys(like), "k long, set_id long")
     ends = keys.groupBy("k").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("top"))
     # Written first, so that the join reads plain shuffles, which adaptive execution splits where a key is hot.
     shared = materialize(ends.where(F.col("hub") < F.col("top")).select("k", "hub"), "shared_keys")
-    meetings = keys.join(shared, "k").where(F.col("set_id") != F.col("hub")).select(F.col("set_id").alias("a"), F.col("hub").alias("b"))
+    # Most keys belong to one set only; a filter of bounded size keeps them out of the second shuffle.
+    bits = bitmaps.filter_bits(shared.count())
+    met = bitmaps.might_hold(keys, "k", bitmaps.filter_of(shared, "k", bits), bits, "met").where("met")
+    meetings = met.join(shared, "k").where(F.col("set_id") != F.col("hub")).select(F.col("set_id").alias("a"), F.col("hub").alias("b"))
     families = connected_components(meetings)
     families = families.union(families.select("component", "component").distinct())
     # One text stands for all that have the same set.
