@@ -2,18 +2,23 @@
 
 Each line is a set of short character runs, one from every word start and, in
 long words, from every eighth character. MinHash signatures of the sets are
-cut into bands; lines that agree on a band meet two lines of that band's
-bucket, and the exact Jaccard index of their sets decides. Linked lines form
-components, and the first line of each stays: that of the smallest document
-id, then the earliest.
+cut into bands, and lines that agree on a band share a bucket. Within a bucket
+every line is compared with every other one, unless both are known to be
+connected already; the exact Jaccard index of their sets decides. Linked lines
+form components, and the first line of each stays: that of the smallest
+document id, then the earliest.
 
-With eight bands of three values, lines at the wanted likeness of 0.8 agree
-on a band with a probability of 0.997.
+So that groups of copies do not cost one comparison per pair, all lines of a
+bucket first meet one of them, twice. What is not connected then is compared
+in pieces, each with itself and with every other piece.
+
+With eight bands of three values, lines at the wanted likeness of 0.8 agree on
+a band with a probability of 0.997.
 
 Rules: lines of fewer than ``MIN_CHARS`` characters always stay, blank ones
-included. Null texts stay null. Rows with a null id keep their text; rows
-that share an id count as one document, so their lines do not repeat each
-other. An empty table gives an empty table.
+included. Null texts stay null. Rows with a null id keep their text; rows that
+share an id count as one document, so their lines do not repeat each other. An
+empty table gives an empty table.
 """
 
 from __future__ import annotations
@@ -34,10 +39,19 @@ PERCENT = 80
 BANDS, BAND_VALUES = 8, 3
 #: Up to eight characters of a word are stepped over; the twelve ahead make a run.
 RUNS = r"(?=(.{1,12}))\S{1,8}\s*"
+#: Rounds in which all lines of a bucket meet one of them.
+STARS = 2
+#: Lines and characters of a piece; two pieces are compared at a time.
+PIECE_LINES, PIECE_CHARS = 64, 1_000_000
 _points = random.Random(7)
 _POINTS = [_points.getrandbits(64) - (1 << 63) for _ in range(BANDS * BAND_VALUES)]
 
 
+def _with(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def character_runs(line: Column) -> Column:
     """The distinct hashed character runs of a line, in lower case."""
     return F.array_distinct(F.transform(F.regexp_extract_all(F.lower(line), F.lit(RUNS), F.lit(1)), lambda run: F.xxhash64(run)))
@@ -69,25 +83,75 @@ def _lines(docs: DataFrame) -> DataFrame:
     return split.where(F.length(F.trim("line")) >= MIN_CHARS)
 
 
+def _alike(x: Column, y: Column) -> Column:
+    """Whether two sets are linked; sizes alone rule out many."""
+    a, b = F.size(x), F.size(y)
+    fits = F.least(a, b) * 100 >= F.greatest(a, b) * PERCENT
+    return fits & _with(F.size(F.array_intersect(x, y)), lambda shared: shared * 100 >= (a + b - shared) * PERCENT)
+
+
+def _star_links(met: DataFrame, texts: DataFrame, turn: int) -> DataFrame:
+    """Links between the lines of each bucket and one of them, another one each turn."""
+    hubs = materialize(met.groupBy("band").agg(F.min_by("h", F.xxhash64("h", F.lit(turn))).alias("hub")), "line_hubs")
+    pairs = met.join(hubs, "band").where(F.col("h") != F.col("hub")).select(F.least("h", "hub").alias("a"), F.greatest("h", "hub").alias("b")).distinct()
+    both = pairs.join(texts.select(F.col("h").alias("a"), F.col("line").alias("x")), "a").join(texts.select(F.col("h").alias("b"), F.col("line").alias("y")), "b")
+    sets = F.struct(F.array_distinct(character_runs(F.col("x"))).alias("x"), F.array_distinct(character_runs(F.col("y"))).alias("y"))
+    return materialize(both.where(_with(sets, lambda s: _alike(s["x"], s["y"]))).select("a", "b"), "line_links")
+
+
+def _unsettled(met: DataFrame, links: DataFrame) -> DataFrame:
+    """The buckets whose lines are not all connected, with each line's component as ``part``."""
+    parts = connected_components(links).withColumnRenamed("node", "h")
+    known = materialize(met.select("band", "h").join(parts, "h", "left").select("band", "h", F.coalesce("component", "h").alias("part")), "line_buckets")
+    sums = known.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count(F.lit(1)).alias("lines"), F.bit_xor("h").alias("all"))
+    # Two lines have met by now; buckets with the same lines are needed once.
+    apart = sums.where((F.col("low") < F.col("high")) & (F.col("lines") > 2)).groupBy("all", "lines", "low", "high").agg(F.min("band").alias("band"))
+    return materialize(known.join(materialize(apart.select("band"), "open_buckets"), "band"), "open_lines")
+
+
+def _piece_links(met: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between all lines of a bucket that are in different components."""
+    held = materialize(met.join(texts, "h"), "bucket_texts")
+    sizes = held.groupBy("band").agg(F.greatest(F.count(F.lit(1)) / PIECE_LINES, F.sum(F.length("line")) / PIECE_CHARS).alias("size"))
+    split = materialize(sizes.select("band", F.ceil("size").cast("int").alias("pieces")), "bucket_pieces")
+    dealt = held.join(split, "band").withColumn("piece", F.pmod(F.xxhash64("h"), F.col("pieces")).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+    pair = [F.least("piece", "other").alias("left"), F.greatest("piece", "other").alias("right")]
+    groups = dealt.groupBy("band", *pair).agg(F.collect_list(F.struct("h", "part", "piece", "line")).alias("rows"))
+    sets = F.transform("rows", lambda r: F.struct(r["h"].alias("h"), r["part"].alias("part"), r["piece"].alias("piece"), F.array_distinct(character_runs(r["line"])).alias("set")))
+
+    def links(rows: Column) -> Column:
+        def partners(x: Column) -> Column:
+            meets = lambda y: (x["part"] < y["part"]) & ((F.col("left") == F.col("right")) | (x["piece"] != y["piece"])) & _alike(x["set"], y["set"])
+            return F.transform(F.filter(rows, meets), lambda y: F.struct(x["h"].alias("a"), y["h"].alias("b")))
+
+        return F.flatten(F.transform(rows, partners))
+
+    return materialize(groups.select(F.explode(_with(sets, links)).alias("link")).select("link.a", "link.b").distinct(), "line_links")
+
+
 def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """The lines to drop: ``id`` and ``place`` (from 0) of every line that is not the first of its component."""
     plain = docs.select(F.col(key).alias("id"), F.col(text).alias("t"))
-    lines = _lines(plain).select("id", "place", F.xxhash64("line").alias("h"), character_runs(F.col("line")).alias("runs"))
-    signed = materialize(lines.select("id", "place", "h", band_keys(F.col("runs")).alias("bands")), "line_signatures")
+    signed = materialize(_lines(plain).select("id", "place", F.xxhash64("line").alias("h"), band_keys(character_runs(F.col("line"))).alias("bands")), "line_signatures")
     banded = signed.select(F.explode("bands").alias("band"), "h")
     ends = banded.groupBy("band").agg(F.min("h").alias("low"), F.max("h").alias("high"))
-    buckets = materialize(ends.where(F.col("low") < F.col("high")), "line_buckets")
-    met = banded.join(buckets, "band").select("h", F.explode(F.array("low", "high")).alias("other")).where(F.col("h") != F.col("other"))
-    pairs = materialize(met.select(F.least("h", "other").alias("a"), F.greatest("h", "other").alias("b")).distinct(), "line_pairs")
-    # Character runs are made again for the lines that met others; a bounded filter finds them.
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("h")).distinct()
+    shared = materialize(ends.where(F.col("low") < F.col("high")).select("band"), "shared_bands")
+    # Most bands belong to one line only; a filter of bounded size keeps them out of the second shuffle.
+    bits = bitmaps.filter_bits(shared.count())
+    maybe = bitmaps.might_hold(banded, "band", bitmaps.filter_of(shared, "band", bits), bits, "met").where("met").select("band", "h")
+    met = materialize(maybe.distinct().join(shared, "band"), "line_buckets")
+    # Texts are read again for the lines that met others.
+    ends = met.select("h").distinct()
     bits = bitmaps.filter_bits(ends.count())
     near = bitmaps.might_hold(_lines(plain).select("line", F.xxhash64("line").alias("h")), "h", bitmaps.filter_of(ends, "h", bits), bits, "near")
-    sets = materialize(near.where("near").groupBy("h").agg(F.first("line").alias("line")).select("h", character_runs(F.col("line")).alias("runs")), "line_sets")
-    both = pairs.join(sets.select(F.col("h").alias("a"), F.col("runs").alias("x")), "a").join(sets.select(F.col("h").alias("b"), F.col("runs").alias("y")), "b")
-    shared = F.size(F.array_intersect("x", "y"))
-    linked = both.where(shared * 100 >= (F.size("x") + F.size("y") - shared) * PERCENT).select("a", "b")
-    parts = connected_components(linked).withColumnRenamed("node", "h")
+    texts = materialize(near.where("near").groupBy("h").agg(F.first("line").alias("line")), "line_texts")
+    links, rest = _star_links(met, texts, 0), met
+    for turn in range(1, STARS):
+        rest = _unsettled(rest, links)
+        links = links.union(_star_links(rest, texts, turn))
+    links = links.union(_piece_links(_unsettled(rest, links), texts))
+    parts = connected_components(links).withColumnRenamed("node", "h")
     owned = materialize(signed.select("id", "place", "h").join(parts, "h", "left").select("id", "place", F.coalesce("component", "h").alias("part")), "line_parts")
     firsts = owned.groupBy("part").agg(F.min(F.struct("id", "place")).alias("first"), F.count(F.lit(1)).alias("size"))
     repeated = materialize(firsts.where(F.col("size") > 1).select("part", "first"), "repeated_lines")
