@@ -1,30 +1,28 @@
 """Drop lines that nearly repeat anywhere in a corpus, with SQL functions only.
 
-Each line is a set of short character runs, one from every word start and, in
-long words, from every eighth character. MinHash signatures of the sets are
-cut into bands, and lines that agree on a band share a bucket. Within a bucket
-every line is compared with every other one, unless both are known to be
-connected already; the exact Jaccard index of their sets decides. Linked lines
-form components, and the first line of each stays: that of the smallest
-document id, then the earliest.
+Each line is the set of its five-character shingles, one from every position.
+MinHash signatures of the sets are cut into bands, and lines that agree on a
+band share a bucket. Within a bucket every line is compared with every other
+one, unless both are known to be connected already; the exact Jaccard index
+of their sets decides. Linked lines form components, and the first line of
+each stays: that of the smallest document id, then the earliest.
 
 So that groups of copies do not cost one comparison per pair, all lines of a
 bucket first meet one of them, twice. What is not connected then is compared
 in pieces, each with itself and with every other piece.
 
-With eight bands of three values, lines at the wanted likeness of 0.8 agree on
-a band with a probability of 0.997.
+With twelve bands of four values, lines at the wanted likeness of 0.8 agree
+on a band with a probability of 0.998.
 
-Rules: lines of fewer than ``MIN_CHARS`` characters always stay, blank ones
-included. Null texts stay null. Rows with a null id keep their text; rows that
-share an id count as one document, so their lines do not repeat each other. An
-empty table gives an empty table.
+Rules: blank lines always stay. A line of up to five characters is a single
+shingle, so it goes only if it is repeated as it is, but for case. Null texts
+stay null. Rows with a null id keep their text; rows that share an id count
+as one document, so their lines do not repeat each other. An empty table
+gives an empty table.
 """
 
 from __future__ import annotations
 
-import random
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,19 +30,18 @@ from tillwise.llm import bitmaps
 from tillwise.llm.components import connected_components
 from tillwise.sources.tables import materialize
 
-#: Lines shorter than this (brackets, headings, rules) carry no text worth comparing.
-MIN_CHARS = 20
-#: Linked lines share this share of their character runs, in percent.
+#: Characters of a shingle.
+WIDTH = 5
+#: Linked lines share this share of their shingles, in percent.
 PERCENT = 80
-BANDS, BAND_VALUES = 8, 3
-#: Up to eight characters of a word are stepped over; the twelve ahead make a run.
-RUNS = r"(?=(.{1,12}))\S{1,8}\s*"
+BANDS, BAND_VALUES = 12, 4
 #: Rounds in which all lines of a bucket meet one of them.
 STARS = 2
 #: Lines and characters of a piece; two pieces are compared at a time.
 PIECE_LINES, PIECE_CHARS = 64, 1_000_000
-_points = random.Random(7)
-_POINTS = [_points.getrandbits(64) - (1 << 63) for _ in range(BANDS * BAND_VALUES)]
+# Points on the ring of hashes are those whose lower bits are all zero.
+_LOWER = (1 << 58) - 1
+_POINTS = [k << 58 for k in range(-32, 32) if k % 4]
 
 
 def _with(value: Column, use) -> Column:
@@ -52,35 +49,43 @@ def _with(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def character_runs(line: Column) -> Column:
-    """The distinct hashed character runs of a line, in lower case."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(F.lower(line), F.lit(RUNS), F.lit(1)), lambda run: F.xxhash64(run)))
+def shingles(line: Column) -> Column:
+    """The hashed shingles of a line in lower case, one per position."""
+    # Two bytes per character make every shingle a slice at a known place.
+    size = 2 * WIDTH
+
+    def cut(body: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(body) - (size - 1)), F.lit(2))
+        return F.transform(starts, lambda i: F.xxhash64(F.substring(body, i, F.lit(size))))
+
+    return _with(F.encode(F.lower(line), "UTF-16BE"), cut)
 
 
-def band_keys(runs: Column) -> Column:
+def band_keys(hashes: Column) -> Column:
     """One hash per band of the MinHash signature.
 
     Hashes lie on a ring. Each value of the signature is the first one from
     a fixed point on, so two sets agree on it with their Jaccard index as
-    probability. Sorting once is much cheaper than hashing anew for each.
+    probability. Hashes and points are sorted together once.
     """
+    is_point = lambda x: x.bitwiseAND(F.lit(_LOWER)) == 0
 
-    def first_from(ordered: Column, point: int) -> Column:
-        place = F.array_position(F.sort_array(F.concat(ordered, F.array(F.lit(point)))), F.lit(point))
-        return F.coalesce(F.get(ordered, (place - 1).cast("int")), F.get(ordered, F.lit(0)))
+    def after_points(ring: Column) -> Column:
+        return F.filter(ring, lambda x, i: is_point(F.get(ring, i - 1)))
 
-    def keys(ordered: Column) -> Column:
-        values = [first_from(ordered, point) for point in _POINTS]
-        return F.array(*[F.xxhash64(F.lit(b), *values[b * BAND_VALUES : (b + 1) * BAND_VALUES]) for b in range(BANDS)])
+    def keys(found: Column) -> Column:
+        # Where a point follows directly, the next hash behind it counts.
+        values = F.transform(found, lambda x, i: F.when(is_point(x), F.get(F.filter(F.slice(found, i + 2, F.lit(len(_POINTS))), lambda y: ~is_point(y)), F.lit(0))).otherwise(x))
+        return _with(values, lambda v: F.array(*[F.xxhash64(F.lit(b), *[v[b + BANDS * i] for i in range(BAND_VALUES)]) for b in range(BANDS)]))
 
-    # The lambda names the sorted array, which is then computed once.
-    return F.transform(F.array(F.sort_array(runs)), keys)[0]
+    ring = _with(hashes, lambda x: F.concat(F.sort_array(F.concat(x, F.array(*map(F.lit, _POINTS)))), F.array(F.array_min(x))))
+    return _with(_with(ring, after_points), keys)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every line worth comparing: document, place and text."""
+    """Every line that is not blank: document, place and text."""
     split = docs.where(F.col("id").isNotNull() & F.col("t").isNotNull()).select("id", F.posexplode(F.split("t", "\n")).alias("place", "line"))
-    return split.where(F.length(F.trim("line")) >= MIN_CHARS)
+    return split.where(F.col("line").rlike(r"\S"))
 
 
 def _alike(x: Column, y: Column) -> Column:
@@ -95,7 +100,7 @@ def _star_links(met: DataFrame, texts: DataFrame, turn: int) -> DataFrame:
     hubs = materialize(met.groupBy("band").agg(F.min_by("h", F.xxhash64("h", F.lit(turn))).alias("hub")), "line_hubs")
     pairs = met.join(hubs, "band").where(F.col("h") != F.col("hub")).select(F.least("h", "hub").alias("a"), F.greatest("h", "hub").alias("b")).distinct()
     both = pairs.join(texts.select(F.col("h").alias("a"), F.col("line").alias("x")), "a").join(texts.select(F.col("h").alias("b"), F.col("line").alias("y")), "b")
-    sets = F.struct(F.array_distinct(character_runs(F.col("x"))).alias("x"), F.array_distinct(character_runs(F.col("y"))).alias("y"))
+    sets = F.struct(F.array_distinct(shingles(F.col("x"))).alias("x"), F.array_distinct(shingles(F.col("y"))).alias("y"))
     return materialize(both.where(_with(sets, lambda s: _alike(s["x"], s["y"]))).select("a", "b"), "line_links")
 
 
@@ -118,7 +123,7 @@ def _piece_links(met: DataFrame, texts: DataFrame) -> DataFrame:
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
     pair = [F.least("piece", "other").alias("left"), F.greatest("piece", "other").alias("right")]
     groups = dealt.groupBy("band", *pair).agg(F.collect_list(F.struct("h", "part", "piece", "line")).alias("rows"))
-    sets = F.transform("rows", lambda r: F.struct(r["h"].alias("h"), r["part"].alias("part"), r["piece"].alias("piece"), F.array_distinct(character_runs(r["line"])).alias("set")))
+    sets = F.transform("rows", lambda r: F.struct(r["h"].alias("h"), r["part"].alias("part"), r["piece"].alias("piece"), F.array_distinct(shingles(r["line"])).alias("set")))
 
     def links(rows: Column) -> Column:
         def partners(x: Column) -> Column:
@@ -133,7 +138,7 @@ def _piece_links(met: DataFrame, texts: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """The lines to drop: ``id`` and ``place`` (from 0) of every line that is not the first of its component."""
     plain = docs.select(F.col(key).alias("id"), F.col(text).alias("t"))
-    signed = materialize(_lines(plain).select("id", "place", F.xxhash64("line").alias("h"), band_keys(character_runs(F.col("line"))).alias("bands")), "line_signatures")
+    signed = materialize(_lines(plain).select("id", "place", F.xxhash64("line").alias("h"), band_keys(shingles(F.col("line"))).alias("bands")), "line_signatures")
     banded = signed.select(F.explode("bands").alias("band"), "h")
     ends = banded.groupBy("band").agg(F.min("h").alias("low"), F.max("h").alias("high"))
     shared = materialize(ends.where(F.col("low") < F.col("high")).select("band"), "shared_bands")
