@@ -1,12 +1,12 @@
 """Remove passages that repeat across documents, by hashes of sentence runs.
 
-From every sentence on, the shortest run that is long enough to matter (at
-least two sentences and ``RUN_WORDS`` words, or one very long sentence) is
-hashed. Runs that occur more than once anywhere are repeated; the occurrence
+From every sentence on, and up to every sentence, the shortest run that is
+long enough to matter (at least two sentences and ``RUN_WORDS`` words, or one
+very long sentence) is hashed. The runs that end at a sentence cover the tail
+of a passage, where those that begin there reach into the text behind. Runs that occur more than once anywhere are repeated; the occurrence
 in the smallest document id, then the earliest, is the first. All sentences
-that a later occurrence covers are removed. As a run depends only on the
-sentences from its start on, the same passage gives the same hashes wherever
-it stands.
+that a later occurrence covers are removed. As a run depends only on its own
+sentences, the same passage gives the same hashes wherever it stands.
 
 Rules: null texts stay null and empty ones empty. White space and the case of
 ASCII letters do not matter for equality. Rows with a null id keep their
@@ -41,56 +41,57 @@ def sentences(text: str) -> list[tuple[int, int]]:
     return [m.span() for m in _SENTENCE.finditer(text) if m.end() > m.start()]
 
 
-def sentence_runs(text: str, spans: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
-    """Every run as (first sentence, sentence after the last, hash)."""
-    plain = [text[a:b].lower().split() for a, b in spans]
-    joined = [" ".join(words) for words in plain]
-    runs, end, held = [], 0, 0
-    for start, words in enumerate(plain):
+def _shortest_runs(sizes: list[int]) -> Iterator[tuple[int, int]]:
+    """From every sentence that has words, the shortest run that is long enough: its start and end."""
+    end, held = 0, 0
+    for start, size in enumerate(sizes):
         if end <= start:
             end, held = start, 0
-        if not words:
+        if not size:
             continue
-        while end < len(plain) and (held < RUN_WORDS or end < start + 2) and not (end > start and held >= LONG_SENTENCE):
-            held += len(plain[end])
+        while end < len(sizes) and (held < RUN_WORDS or end < start + 2) and not (end > start and held >= LONG_SENTENCE):
+            held += sizes[end]
             end += 1
         if held >= RUN_WORDS and (end >= start + 2 or held >= LONG_SENTENCE):
-            runs.append((start, end, xxhash.xxh3_64_intdigest(" ".join(joined[start:end])) - (1 << 63)))
-        held -= len(words)
-    return runs
+            yield start, end
+        held -= size
+
+
+def sentence_runs(text: str, spans: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
+    """Every run as (first sentence, sentence after the last, hash), in the order of the text."""
+    plain = [text[a:b].lower().split() for a, b in spans]
+    joined, sizes = [" ".join(words) for words in plain], [len(words) for words in plain]
+    runs = {*_shortest_runs(sizes), *((len(sizes) - b, len(sizes) - a) for a, b in _shortest_runs(sizes[::-1]))}
+    return [(a, b, xxhash.xxh3_64_intdigest(" ".join(joined[a:b])) - (1 << 63)) for a, b in sorted(runs)]
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        starts, hashes = [], []
+        hashes = []
         for text in batch.column(1):
             text = text.as_py() or ""
-            runs = sentence_runs(text, sentences(text))
-            starts.append([r[0] for r in runs])
-            hashes.append([r[2] for r in runs])
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(starts, pa.list_(pa.int32())), pa.array(hashes, pa.list_(pa.int64()))], names=["id", "starts", "hashes"]
-        )
+            hashes.append([r[2] for r in sentence_runs(text, sentences(text))])
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(hashes, pa.list_(pa.int64()))], names=["id", "hashes"])
 
 
-def without_runs(text: str, starts: set[int]) -> tuple[str, int]:
-    """The text without the sentences of the runs that begin at ``starts``, and how many those are."""
+def without_runs(text: str, places: set[int]) -> tuple[str, int]:
+    """The text without the sentences of the runs at ``places`` in the list of its runs, and how many those are."""
     spans = sentences(text)
-    covered = {i for first, last, _ in sentence_runs(text, spans) if first in starts for i in range(first, last)}
+    covered = {i for place, (first, last, _) in enumerate(sentence_runs(text, spans)) if place in places for i in range(first, last)}
     return "".join(text[a:b] for i, (a, b) in enumerate(spans) if i not in covered), len(covered)
 
 
 def repeated_runs(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """For each document with repeated runs, ``id`` and ``starts``: the first sentences of all runs that occur earlier."""
+    """For each document with repeated runs, ``id`` and ``places``: which of its runs occur earlier."""
     ship_package(docs.sparkSession)
     kind = docs.schema[key].dataType.simpleString()
     plain = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), F.col(text).alias("t"))
-    runs = materialize(plain.mapInArrow(_runs, f"id {kind}, starts array<int>, hashes array<long>"), "sentence_runs")
-    each = runs.select("id", F.explode(F.arrays_zip("starts", "hashes")).alias("run")).select("id", F.col("run.starts").alias("start"), F.col("run.hashes").alias("h"))
-    firsts = each.groupBy("h").agg(F.min(F.struct("id", "start")).alias("first"), F.count(F.lit(1)).alias("times"))
+    runs = materialize(plain.mapInArrow(_runs, f"id {kind}, hashes array<long>"), "sentence_runs")
+    each = runs.select("id", F.posexplode("hashes").alias("place", "h"))
+    firsts = each.groupBy("h").agg(F.min(F.struct("id", "place")).alias("first"), F.count(F.lit(1)).alias("times"))
     repeated = materialize(firsts.where(F.col("times") > 1).select("h", "first"), "repeated_runs")
-    later = each.join(repeated, "h").where(F.struct("id", "start") != F.col("first"))
-    return later.groupBy("id").agg(F.collect_set("start").alias("starts"))
+    later = each.join(repeated, "h").where(F.struct("id", "place") != F.col("first"))
+    return later.groupBy("id").agg(F.collect_set("place").alias("places"))
 
 
 def remove_repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id", count: str = "sentences_removed") -> DataFrame:
@@ -101,7 +102,7 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", key: str = "do
     bits = bitmaps.filter_bits(gone.count())
     # Texts without repeated passages are not shuffled.
     checked = bitmaps.might_hold(rows, "h", bitmaps.filter_of(gone.select(F.xxhash64("id").alias("h")), "h", bits), bits, "near")
-    changed = checked.where("near").join(gone, F.col("doc").getField(key) == F.col("id"), "left").select("doc.*", F.col("starts").alias("_starts"))
+    changed = checked.where("near").join(gone, F.col("doc").getField(key) == F.col("id"), "left").select("doc.*", F.col("places").alias("_places"))
     same = checked.where(~F.col("near")).select("doc.*", F.lit(0).alias(count))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
