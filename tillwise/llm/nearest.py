@@ -125,7 +125,9 @@ def _search(rotation: np.ndarray, k: int):
             ids, names = held.column("id").to_numpy(), asked.column("id").to_numpy()
             order = np.argsort(ids, kind="stable")
             ids, vectors, queries = ids[order], _matrix(held.column("v"), size)[order], _matrix(asked.column("v"), size)
-            for name, query, found in zip(names, queries, search_block(queries.astype(np.float32), vectors.astype(np.float32), rotation, k + 1)):
+            # A query's own rows are found as well, and do not count.
+            own = int(np.unique(ids[np.isin(ids, names)], return_counts=True)[1].max(initial=0))
+            for name, query, found in zip(names, queries, search_block(queries.astype(np.float32), vectors.astype(np.float32), rotation, k + own)):
                 found = found[ids[found] != name]
                 away = np.sqrt(((vectors[found] - query) ** 2).sum(axis=1))
                 best = np.lexsort((ids[found], away))
@@ -155,19 +157,22 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, key:
         return spark.createDataFrame([], f"query_id long, rank int, {key} long, score double")
     size, total = lengths[0]["size"], lengths[0]["count"]
     rows = valid(vectors).where(F.size("v") == size)
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(FIT_VECTORS).toPandas()
+    drawn = rows.select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(FIT_VECTORS)
+    sample = rows.join(F.broadcast(drawn), "id").distinct().orderBy(F.xxhash64("id"), "id", "v").limit(FIT_VECTORS).toPandas()
     index = fit_index(np.stack(sample["v"].to_numpy()).astype(np.float32), total, k)
     shared = spark.sparkContext.broadcast(index)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data = np.asarray(batch.column(1).flatten()).reshape(-1, size)
+            # Adding zero turns negative zeros into plain ones, so that equal vectors have equal bytes.
+            data = np.asarray(batch.column(1).flatten()).reshape(-1, size) + 0.0
             lists = shared.value.own_list(data.astype(np.float32)) if len(data) else np.zeros(0)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(lists, pa.int32()), batch.column(0), pa.array([v.tobytes() for v in data], pa.binary())], names=["list", "id", "v"]
             )
 
-    held = materialize(rows.mapInArrow(deal, "list int, id long, v binary"), "vector_lists")
+    # Repeated rows go here, or they would take the places of farther neighbours.
+    held = materialize(rows.mapInArrow(deal, "list int, id long, v binary").distinct(), "vector_lists")
     counts = np.zeros(len(index.centres), dtype=np.int64)
     for r in held.groupBy("list").count().collect():
         counts[r["list"]] = r["count"]
