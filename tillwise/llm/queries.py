@@ -19,6 +19,7 @@ from tillwise.llm.piece_codec import encode_texts
 from tillwise.llm.repeated_passages import remove_repeated_passages
 from tillwise.llm.secret_scan import KINDS, find_secrets, fit_secrets
 from tillwise.llm.shingle_join import Likeness, similar_components
+from tillwise.llm.target_sampling import resample
 from tillwise.llm.token_counts import count_tokens
 from tillwise.llm.toxicity import fit_toxicity, score_toxicity
 from tillwise.sources.tables import read_table
@@ -101,3 +102,9 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
     """Every document without the passages that occur in an earlier place."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return remove_repeated_passages(docs).select("doc_id", "sentences_removed", "text")
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn so that they resemble the benchmark texts."""
+    drawn = resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
