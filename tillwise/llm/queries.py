@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.exact_dedup import find_exact_duplicates
 from tillwise.llm.line_dedup import drop_repeated_lines
+from tillwise.llm.markov import score_texts
 from tillwise.llm.nearest import nearest_neighbours
 from tillwise.llm.packing import pack_documents
 from tillwise.llm.piece_codec import encode_texts
@@ -108,3 +109,10 @@ def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     """A quarter of the documents, drawn so that they resemble the benchmark texts."""
     drawn = resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
     return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is by the words of four fifths of the documents."""
+    held = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    scored = score_texts(read_table(spark, folder, "documents"), ~held)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
