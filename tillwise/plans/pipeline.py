@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 from tillwise.operators import dimensional as dm
 from tillwise.operators import entities as en
 from tillwise.operators import quality as dq
-from tillwise.operators.questions import order_status_history
+from tillwise.operators import retrieval as rt
+from tillwise.operators.document_index import read_index, refresh_index
+from tillwise.operators.generation import ModelFactory, template_model
+from tillwise.operators.questions import order_status_history, vendor_region_sales
 from tillwise.plans.model import MART_NAMES, RetailModel
-from tillwise.sources.tables import RAW_TABLES, fresh_dir, read_stored, read_table, store_table
+from tillwise.sources.tables import RAW_TABLES, fresh_dir, materialize, read_stored, read_table, store_table
 from tillwise.streaming.incremental import bronze_table_path, ingest_incremental, read_bronze
 from tillwise.streaming.silver import clean_batch, read_clean, read_rejected, read_rule_counts, refresh_silver
 
@@ -90,6 +93,57 @@ def refresh_marts(spark: SparkSession, gold_dir: str, metrics_dir: str) -> DataF
     return spark.createDataFrame([(name, store_table(getattr(model, name), metrics_dir, name)) for name in MART_NAMES], _COUNTS)
 
 
+def business_documents(model: RetailModel) -> DataFrame:
+    """The documents of all five kinds that questions about the business are answered from."""
+    slow = materialize(model.mv_slow_moving_products, "slow_moving")
+    regions = vendor_region_sales(model.fact_sales, model.fact_returns, model.dim_customers, model.dim_vendors)
+    return rt.business_corpus(
+        rt.product_documents(model.dim_products, rt.product_rollup(slow)),
+        rt.product_region_documents(slow),
+        model.mv_product_return_impact,
+        rt.vendor_documents(model.mv_return_rate_by_vendor),
+        rt.vendor_region_documents(regions),
+    )
+
+
+def refresh_document_index(
+    spark: SparkSession, bronze: dict[str, str], work_dir: str, encoder_factory: rt.EncoderFactory = rt.hashing_encoder
+) -> DataFrame:
+    """Take in new bronze files and bring the document index under ``work_dir`` up to date.
+
+    ``bronze`` maps raw tables to their folders. Returns the index changes per kind of document.
+    """
+    silver_dir, gold_dir = f"{work_dir}/silver", f"{work_dir}/gold"
+    refresh_silver(spark, bronze, silver_dir, f"{work_dir}/checkpoints/silver")
+    build_gold(spark, silver_dir, gold_dir)
+    documents = business_documents(RetailModel(spark, None).preload(gold_dir, GOLD_TABLES))
+    kinds = spark.createDataFrame([(kind,) for kind in rt.DOCUMENT_KINDS], "kind string")
+    return kinds.join(refresh_index(documents, f"{work_dir}/index", encoder_factory), "kind", "left").na.fill(0)
+
+
+def business_qa(
+    spark: SparkSession,
+    base: str,
+    work_dir: str | None = None,
+    encoder_factory: rt.EncoderFactory = rt.hashing_encoder,
+    model_factory: ModelFactory = template_model,
+) -> DataFrame:
+    """Answer every stored question from the documents of all five kinds and add the answers to ``question_history``.
+
+    With the same ``work_dir``, a later run encodes only documents that changed since.
+    """
+    work = work_dir or fresh_dir(spark, "business-qa")
+    clean_all(spark, base, f"{work}/silver")
+    build_gold(spark, f"{work}/silver", f"{work}/gold")
+    refresh_index(business_documents(RetailModel(spark, None).preload(f"{work}/gold", GOLD_TABLES)), f"{work}/index", encoder_factory)
+    questions = read_table(spark, base, "shopper_questions")
+    sources = rt.nearest_sources(questions, read_index(spark, f"{work}/index"), encoder_factory)
+    # Written once, so that no question is asked twice.
+    answers = materialize(rt.answer_questions(questions, materialize(sources, "sources"), model_factory), "answers")
+    store_table(answers, work, "question_history", append=True)
+    return answers
+
+
 def silver_harmonize(spark: SparkSession, base: str, silver_dir: str | None = None) -> DataFrame:
     """Silver layer from the raw tables under ``base`` read as bronze."""
     return clean_all(spark, base, silver_dir or fresh_dir(spark, "silver"))

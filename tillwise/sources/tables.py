@@ -85,6 +85,11 @@ def read_stored(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(*[f"{base.rstrip('/')}/{name}/{part}" for part in parts])
 
 
+def is_stored(spark: SparkSession, base: str, name: str) -> bool:
+    """Whether ``store_table`` has written a table of that name."""
+    return bool(_current_parts(spark, base, name))
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables and stream checkpoints.
 
