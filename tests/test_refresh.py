@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators import entities as en
 from tillwise.plans import jobs, pipeline
+from tillwise.plans.model import MART_NAMES
 from tillwise.sources.tables import RAW_TABLES, read_stored, store_table
 from tillwise.streaming.silver import read_clean, read_rejected, read_rule_counts, refresh_silver
 
@@ -24,7 +25,7 @@ def test_stored_layers_equal_their_queries(spark, odd_dir):
     for recipe in en.ENTITIES:
         stored = read_clean(spark, f"{work}/silver", recipe)
         assert _bag(stored) == _bag(getattr(jobs, recipe.clean_table)(spark, odd_dir)), recipe.entity
-    for layer, names in (("gold", pipeline.GOLD_TABLES), ("metrics", pipeline.MART_NAMES)):
+    for layer, names in (("gold", pipeline.GOLD_TABLES), ("metrics", MART_NAMES)):
         for name in names:
             stored, fresh = read_stored(spark, f"{work}/{layer}", name), getattr(jobs, name)(spark, odd_dir)
             assert stored.columns == fresh.columns and _bag(stored) == _bag(fresh), name

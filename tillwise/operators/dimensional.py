@@ -110,36 +110,29 @@ def salted_join(
     return salted_left.join(salted_right, [*on, "_salt"], how).drop("_salt")
 
 
-def dim_customers(clean: DataFrame) -> DataFrame:
-    """One row per customer_id: latest load first, then a row with an email.
+_CUSTOMER_FIELDS = ("customer_name", "customer_email", "segment", "city", "state", "region")
+
+
+def current_customers(clean: DataFrame) -> DataFrame:
+    """The clean row that counts for each customer_id: latest load first, then a row with an email.
 
     Remaining ties go to the smallest source file, then the smallest
     (name, email, segment, city, state, region) with nulls first. Chosen by
     an aggregate (min of an ordering struct), which combines partially on
-    the map side, so a customer with very many rows is cheap.
+    the map side, so a customer with very many rows is cheap. The rows kept
+    so far stand for all rows before them: adding new rows to them and
+    choosing again gives the same as choosing among all.
     """
-    best = F.min(
-        F.struct(
-            (-F.unix_micros(F.col("_load_timestamp"))).alias("_recency"),
-            F.col("customer_email").isNull().alias("_no_email"),
-            F.col("_source_file"),
-            F.col("customer_name"),
-            F.col("customer_email"),
-            F.col("segment"),
-            F.col("city"),
-            F.col("state"),
-            F.col("region"),
-        )
-    )
-    return (
-        clean.groupBy("customer_id")
-        .agg(best.alias("_best"))
-        .select(
-            F.xxhash64(F.col("customer_id")).alias("customer_sk"),
-            "customer_id",
-            *[F.col(f"_best.{c}").alias(c) for c in ("customer_name", "customer_email", "segment", "city", "state", "region")],
-        )
-    )
+    recency = (-F.unix_micros(F.col("_load_timestamp"))).alias("_recency")
+    order = F.struct(recency, F.col("customer_email").isNull().alias("_no_email"), "_source_file", *_CUSTOMER_FIELDS)
+    best = clean.groupBy("customer_id").agg(F.min(order).alias("_best"))
+    fields = [F.col(f"_best.{c}").alias(c) for c in (*_CUSTOMER_FIELDS, "_source_file")]
+    return best.select("customer_id", *fields, F.timestamp_micros(-F.col("_best._recency")).alias("_load_timestamp"))
+
+
+def dim_customers(clean: DataFrame) -> DataFrame:
+    """One row per customer_id, chosen by ``current_customers``."""
+    return current_customers(clean).select(F.xxhash64(F.col("customer_id")).alias("customer_sk"), "customer_id", *_CUSTOMER_FIELDS)
 
 
 def dim_products(clean: DataFrame) -> DataFrame:

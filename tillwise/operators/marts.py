@@ -20,7 +20,7 @@ from tillwise.operators.stats import approx_percentile, discrete_percentile, top
 MONTH_GRAIN = ["year", "month", "month_name", "region"]
 
 
-def _with_calendar(sales: DataFrame) -> DataFrame:
+def with_calendar(sales: DataFrame) -> DataFrame:
     """Calendar attributes of the order date, as the date dimension defines them."""
     attrs = calendar_attributes(F.col("order_date_key"))
     return sales.withColumns({k: attrs[k] for k in ("year", "month", "month_name")})
@@ -32,7 +32,7 @@ def mv_revenue_by_region(sales: DataFrame, customers: DataFrame, dates: DataFram
     The calendar spans every order date by construction, so its attributes
     are derived from the order date itself rather than joined.
     """
-    joined = _with_calendar(with_customer(sales, customers, ["region"]))
+    joined = with_calendar(with_customer(sales, customers, ["region"]))
     return joined.groupBy(*MONTH_GRAIN).agg(
         F.count_distinct("order_id").alias("order_count"),
         sum_r("sales").alias("total_sales"),
@@ -44,7 +44,7 @@ def mv_revenue_by_region(sales: DataFrame, customers: DataFrame, dates: DataFram
 
 def mv_monthly_revenue_by_region(sales: DataFrame, customers: DataFrame, dates: DataFrame | None = None) -> DataFrame:
     """Monthly revenue per customer region on surrogate keys; average value is per line."""
-    joined = _with_calendar(with_customer(sales, customers, ["region"]))
+    joined = with_calendar(with_customer(sales, customers, ["region"]))
     return joined.groupBy(*MONTH_GRAIN).agg(
         F.count_distinct("order_id").alias("order_count"),
         sum_r("sales").alias("total_revenue"),
@@ -138,13 +138,17 @@ def _flag_slow(per_product: DataFrame, thresholds: DataFrame) -> DataFrame:
     )
 
 
-def mv_slow_moving_products(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Product sales per region, flagging units at or below the region's exact 25th percentile."""
-    per_product = product_region_sales(sales, products, customers)
+def flag_slow_moving(per_product: DataFrame) -> DataFrame:
+    """Flag product sales whose units are at or below their region's exact 25th percentile."""
     p25 = discrete_percentile(per_product, "total_quantity", 0.25, by=["region"], out="_p25")
     return _flag_slow(per_product, p25)
 
 
+def mv_slow_moving_products(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Product sales per region, flagging units at or below the region's exact 25th percentile."""
+    return flag_slow_moving(product_region_sales(sales, products, customers))
+
+
 def slow_moving_products_approx(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """As ``mv_slow_moving_products`` with a one-pass approximate regional quantile."""
     per_product = product_region_sales(sales, products, customers)
@@ -207,33 +211,42 @@ def mv_return_reason_analysis(returns: DataFrame, customers: DataFrame) -> DataF
     )
 
 
-def mv_vendor_product_performance(
-    sales: DataFrame, bridge: DataFrame, customers: DataFrame, products: DataFrame, vendors: DataFrame
-) -> DataFrame:
-    """Sales per vendor, product and region, with returns per vendor and product.
-
-    Return figures are computed at vendor × product grain and repeat on
-    every region row of that pair.
-    """
+def _offers(sales: DataFrame, customers: DataFrame, products: DataFrame, vendors: DataFrame) -> DataFrame:
+    """Sales lines with the names of their vendor and product."""
     v = vendors.select("vendor_sk", F.col("vendor_id").alias("_vid"), "vendor_name")
     p = products.select("product_sk", F.col("product_id").alias("_pid"), "product_name", "brand")
-    joined = (
+    return (
         with_customer(sales, customers, ["region"])
         .select("order_id", "region", "product_sk", "vendor_sk", "sales", "quantity", "profit")
         .join(v, "vendor_sk")
         .join(p, "product_sk")
         .withColumnsRenamed({"_vid": "vendor_id", "_pid": "product_id"})
     )
+
+
+def vendor_product_returns(sales: DataFrame, bridge: DataFrame, customers: DataFrame, products: DataFrame, vendors: DataFrame) -> DataFrame:
+    """Refund shares with the vendor and the product whose sale they take back."""
+    keys = _offers(sales, customers, products, vendors).select("order_id", "product_sk", "vendor_id", "product_id").distinct()
+    return bridge.select("order_id", "product_sk", "allocated_refund").join(keys, ["order_id", "product_sk"])
+
+
+def mv_vendor_product_performance(
+    sales: DataFrame, bridge: DataFrame, customers: DataFrame, products: DataFrame, vendors: DataFrame
+) -> DataFrame:
+    """Sales per vendor, product and region, with returns per vendor and product.
+
+    Return figures are computed at vendor × product grain and repeat on
+    every region row of that pair.
+    """
+    joined = _offers(sales, customers, products, vendors)
     perf = joined.groupBy("vendor_id", "vendor_name", "product_id", "product_name", "brand", "region").agg(
         F.count_distinct("order_id").alias("order_count"),
         sum_r("sales").alias("total_sales"),
         F.sum("quantity").cast("long").alias("total_quantity"),
         sum_r("profit").alias("total_profit"),
     )
-    keys = joined.select("order_id", "product_sk", "vendor_id", "product_id").distinct()
     returned = (
-        bridge.select("order_id", "product_sk", "allocated_refund")
-        .join(keys, ["order_id", "product_sk"])
+        vendor_product_returns(sales, bridge, customers, products, vendors)
         .groupBy("vendor_id", "product_id")
         .agg(F.count(F.lit(1)).alias("_returns"), sum_r("allocated_refund").alias("_refund"))
     )
@@ -253,16 +266,20 @@ def mv_vendor_product_performance(
     )
 
 
-def mv_product_return_impact(bridge: DataFrame, sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Allocated return cost per product and customer region."""
+def line_returns(bridge: DataFrame, sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Refund shares with the product they are for and the customer region."""
     line_regions = with_customer(sales, customers, ["region"]).select("order_id", "product_sk", "region").distinct()
     p = products.select("product_sk", "product_id", "product_name", "brand")
-    joined = (
+    return (
         bridge.select("order_id", "product_sk", "allocated_refund", "allocation_weight")
         .join(line_regions, ["order_id", "product_sk"])
         .join(p, "product_sk")
     )
-    return joined.groupBy("product_id", "product_name", "brand", "region").agg(
+
+
+def mv_product_return_impact(bridge: DataFrame, sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Allocated return cost per product and customer region."""
+    return line_returns(bridge, sales, customers, products).groupBy("product_id", "product_name", "brand", "region").agg(
         F.count(F.lit(1)).alias("return_line_count"),
         sum_r("allocated_refund").alias("total_return_cost"),
         mean_r("allocated_refund").alias("avg_return_cost"),
@@ -277,7 +294,7 @@ def revenue_by_region(sales: DataFrame, customers: DataFrame, dates: DataFrame |
     """Total sales per customer region, largest first; optionally within one order year."""
     joined = with_customer(sales, customers, ["region"])
     if year is not None:
-        joined = _with_calendar(joined).where(F.col("year") == F.lit(year))
+        joined = with_calendar(joined).where(F.col("year") == F.lit(year))
     per_region = joined.groupBy("region").agg(sum_r("sales").alias("total_sales"))
     # Regions are validated against five labels, so this ranking window is tiny.
     return per_region.withColumn(
@@ -367,7 +384,7 @@ def sales_by_ship_mode(sales: DataFrame, returns: DataFrame) -> DataFrame:
     the sales lines, and the flag is counted per distinct order.
     """
     returned = returns.select("order_id").distinct().withColumn("_returned", F.lit(True))
-    flagged = _with_calendar(sales).join(returned, "order_id", "left")
+    flagged = with_calendar(sales).join(returned, "order_id", "left")
     agg = flagged.groupBy("year", "month", "ship_mode").agg(
         F.count_distinct("order_id").alias("order_count"),
         F.count(F.lit(1)).alias("line_count"),

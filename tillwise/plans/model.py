@@ -27,7 +27,8 @@ class RetailModel:
 
     ``raw`` overrides individual raw tables (for example frames read as a
     stream or landed from files). ``buckets`` is the salt count for lookups
-    on keys that may be hot.
+    on keys that may be hot. ``silver`` names the folder of stored clean
+    tables, and ``clean`` gives clean tables by entity.
     """
 
     def __init__(
@@ -37,12 +38,14 @@ class RetailModel:
         raw: dict[str, DataFrame] | None = None,
         buckets: int = dm.HOT_KEY_BUCKETS,
         silver: str | None = None,
+        clean: dict[str, DataFrame] | None = None,
     ):
         self.spark = spark
         self.base = base
         self._raw = dict(raw or {})
         self.buckets = buckets
         self.silver = silver
+        self._clean = dict(clean or {})
 
     def preload(self, layer: str, names: tuple[str, ...]) -> "RetailModel":
         """Use the tables ``names`` as written under ``layer`` instead of recomputing them."""
@@ -62,6 +65,8 @@ class RetailModel:
         return en.flagged(self.raw(recipe.raw_table), recipe)
 
     def clean(self, entity: str) -> DataFrame:
+        if entity in self._clean:
+            return self._clean[entity]
         recipe = en.BY_NAME[entity]
         return read_clean(self.spark, self.silver, recipe) if self.silver else en.clean(self.raw(recipe.raw_table), recipe)
 
@@ -187,14 +192,16 @@ class RetailModel:
         return fr.return_anomaly_scores(self.return_profiles, self.fraud_thresholds)
 
 
-MART_NAMES = (
-    "mv_revenue_by_region",
-    "mv_return_rate_by_vendor",
-    "mv_slow_moving_products",
-    "mv_monthly_revenue_by_region",
-    "mv_segment_profitability",
-    "mv_customer_return_history",
-    "mv_return_reason_analysis",
-    "mv_vendor_product_performance",
-    "mv_product_return_impact",
-)
+#: What each mart tells, as stored with its table.
+MART_COMMENTS = {
+    "mv_revenue_by_region": "Orders, sales, profit, units and customers per month and customer region",
+    "mv_return_rate_by_vendor": "Orders, sales, refunds and share of orders returned per vendor",
+    "mv_slow_moving_products": "Sales per product and customer region, with a flag for the region's slowest quarter",
+    "mv_monthly_revenue_by_region": "Revenue, profit, units and average line value per month and customer region",
+    "mv_segment_profitability": "Revenue, profit, margin and average discount per customer segment and region",
+    "mv_customer_return_history": "Number, value, reasons and outcomes of returns per customer",
+    "mv_return_reason_analysis": "Returns, refunds, customers and outcomes per return reason and customer region",
+    "mv_vendor_product_performance": "Sales per vendor, product and region, with returns per vendor and product",
+    "mv_product_return_impact": "Refunds allocated to each product per customer region",
+}
+MART_NAMES = tuple(MART_COMMENTS)

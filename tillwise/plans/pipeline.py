@@ -20,7 +20,7 @@ from tillwise.operators import retrieval as rt
 from tillwise.operators.document_index import read_index, refresh_index
 from tillwise.operators.generation import ModelFactory, template_model
 from tillwise.operators.questions import order_status_history, vendor_region_sales
-from tillwise.plans.model import MART_NAMES, RetailModel
+from tillwise.plans.model import MART_COMMENTS, RetailModel
 from tillwise.sources.tables import RAW_TABLES, fresh_dir, materialize, read_stored, read_table, store_table
 from tillwise.streaming.incremental import bronze_table_path, ingest_incremental, read_bronze
 from tillwise.streaming.silver import clean_batch, read_clean, read_rejected, read_rule_counts, refresh_silver
@@ -90,7 +90,7 @@ def build_gold(spark: SparkSession, silver_dir: str, gold_dir: str) -> DataFrame
 def refresh_marts(spark: SparkSession, gold_dir: str, metrics_dir: str) -> DataFrame:
     """Recompute and replace the nine marts from the gold tables."""
     model = RetailModel(spark, None).preload(gold_dir, GOLD_TABLES)
-    return spark.createDataFrame([(name, store_table(getattr(model, name), metrics_dir, name)) for name in MART_NAMES], _COUNTS)
+    return spark.createDataFrame([(name, store_table(getattr(model, name), metrics_dir, name, comment=text)) for name, text in MART_COMMENTS.items()], _COUNTS)
 
 
 def business_documents(model: RetailModel) -> DataFrame:

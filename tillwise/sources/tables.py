@@ -63,16 +63,17 @@ def _current_parts(spark: SparkSession, base: str, name: str) -> list[str]:
     return versions.agg(F.max_by("parts", F.struct("written_at", "parts"))).first()[0]
 
 
-def store_table(df: DataFrame, base: str, name: str, append: bool = False) -> int:
+def store_table(df: DataFrame, base: str, name: str, append: bool = False, comment: str | None = None) -> int:
     """Make ``df`` the new content of table ``name`` under ``base``, or add its rows, and return how many were written.
 
-    Readers see the former version until all rows are written.
+    Readers see the former version until all rows are written. ``comment``
+    says what the table holds; ``table_comment`` reads it.
     """
     spark, part = df.sparkSession, uuid.uuid4().hex
     kept = _current_parts(spark, base, name) if append else []
     written = Observation(f"rows_{part}")
     df.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(f"{base.rstrip('/')}/{name}/{part}")
-    version = spark.createDataFrame([([*kept, part],)], "parts array<string>").withColumn("written_at", F.current_timestamp())
+    version = spark.createDataFrame([([*kept, part], comment)], "parts array<string>, comment string").withColumn("written_at", F.current_timestamp())
     version.coalesce(1).write.mode("append").parquet(f"{base.rstrip('/')}/{name}.versions")
     return int(written.get["rows"])
 
@@ -85,6 +86,14 @@ def read_stored(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(*[f"{base.rstrip('/')}/{name}/{part}" for part in parts])
 
 
+def table_comment(spark: SparkSession, base: str, name: str) -> str | None:
+    """The latest comment that a table was stored with."""
+    versions = spark.read.option("mergeSchema", "true").parquet(f"{base.rstrip('/')}/{name}.versions")
+    if "comment" not in versions.columns:
+        return None
+    return versions.where("comment IS NOT NULL").agg(F.max_by("comment", "written_at")).first()[0]
+
+
 def is_stored(spark: SparkSession, base: str, name: str) -> bool:
     """Whether ``store_table`` has written a table of that name."""
     return bool(_current_parts(spark, base, name))

@@ -79,6 +79,23 @@ def read_clean(spark: SparkSession, silver_dir: str, recipe: en.EntityRecipe) ->
     return en.clean(_no_rows(spark), recipe) if rows is None else rows
 
 
+def batches_cleaned(spark: SparkSession, silver_dir: str) -> dict[str, int]:
+    """How many batches of each entity are complete; a batch writes its rule counts last."""
+    counts = _read(spark, silver_dir, RULE_COUNTS)
+    if counts is None:
+        return {}
+    number = F.regexp_extract(F.col("_metadata.file_path"), r"-(\d{8})/[^/]*$", 1).cast("int")
+    return {r.entity: r.n for r in counts.groupBy("entity").agg((F.max(number) + 1).alias("n")).collect()}
+
+
+def read_clean_batches(spark: SparkSession, silver_dir: str, recipe: en.EntityRecipe, first: int, end: int) -> DataFrame:
+    """The clean rows of an entity's batches from ``first`` up to but without ``end``."""
+    if first >= end:
+        return en.clean(_no_rows(spark), recipe)
+    folder = f"{silver_dir.rstrip('/')}/{recipe.clean_table}/{recipe.entity}"
+    return spark.read.parquet(*[f"{folder}-{i:08d}" for i in range(first, end)])
+
+
 def read_rejected(spark: SparkSession, silver_dir: str) -> DataFrame:
     """All rule failures so far."""
     rows = _read(spark, silver_dir, REJECTED_RECORDS)
