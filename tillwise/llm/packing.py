@@ -47,17 +47,17 @@ def _byte_letters() -> dict[str, int]:
 def byte_encoder(path: str):
     """A fast encoder with the vocabulary of a byte-level BPE tokenizer file.
 
-    The ids are those of the ``tokenizers`` library for ordinary text, as
-    tests check; special tokens' strings in a text are ordinary text.
+    The ids are those of the ``tokenizers`` library with its default
+    settings, as tests check: an added token's string in a text gives its id.
     """
     import tiktoken
 
     with open(path, encoding="utf-8") as f:
-        model = json.load(f)["model"]
+        stored = json.load(f)
+    added = {token["content"]: token["id"] for token in stored["added_tokens"]}
     letters = _byte_letters()
-    ranks = {bytes(letters[c] for c in word): i for word, i in model["vocab"].items() if all(c in letters for c in word)}
-    ranks.pop(b"<|endoftext|>", None)
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    ranks = {bytes(letters[c] for c in word): i for word, i in stored["model"]["vocab"].items() if word not in added and all(c in letters for c in word)}
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 class OpenSequences:
@@ -131,7 +131,7 @@ def _pack(path: str, end: int, size: int):
         held = 0
         for batch in batches:
             for doc, text in zip(batch.column(0), batch.column(1)):
-                ids = np.append(encoder.encode_to_numpy(text.as_py() or "", disallowed_special=()), end).astype("<u4")
+                ids = np.append(encoder.encode_to_numpy(text.as_py() or "", allowed_special="all"), end).astype("<u4")
                 doc, total = doc.as_py(), len(ids)
                 whole = total - total % size
                 full += [[(doc, i, ids[i : i + size], total)] for i in range(0, whole, size)]

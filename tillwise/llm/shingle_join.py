@@ -159,13 +159,19 @@ def _index(width: int):
 
 
 def _keys(like: Likeness):
+    """The keys of every set; copies that a task reads give their keys once."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
-                sets = [(_set_id(s), set_keys(s, like)) for s in _sets(batch.slice(at, 500).column(0), like.width)]
-                ids = np.repeat(np.array([x[0] for x in sets], dtype=np.uint64), [len(x[1]) for x in sets])
-                keys = np.concatenate([x[1] for x in sets])
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(ids.view(np.int64))], names=["k", "set_id"])
+                sets = {int(_set_id(s)): s for s in _sets(batch.slice(at, 500).column(0), like.width)}
+                found = {i: set_keys(s, like) for i, s in sets.items() if i not in seen}
+                seen.update(found)
+                if found:
+                    ids = np.repeat(np.array(list(found), dtype=np.uint64), [len(k) for k in found.values()])
+                    keys = np.concatenate(list(found.values()))
+                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(ids.view(np.int64))], names=["k", "set_id"])
 
     return run
 
@@ -236,15 +242,17 @@ def similar_components(docs: DataFrame, text: str = "text", key: str = "doc_id",
     ship_package(spark)
     plain = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("t"))
     index = materialize(plain.mapInArrow(_index(like.width), "id long, n long, set_id long"), "shingle_index")
-    # Keys take more room than the texts, so they are computed twice and never stored.
+    # Keys take more room than the texts, so they are computed twice and never stored; the first pass counts bare keys.
     keys = plain.where(F.col("id").isNotNull()).select("t").mapInArrow(_keys(like), "k long, set_id long")
-    ends = keys.groupBy("k").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("top"))
+    again = materialize(keys.groupBy("k").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("k"), "repeated_keys")
+    # Most keys occur once; a filter of bounded size keeps them out of the second pass.
+    bits = bitmaps.filter_bits(again.count())
+    met = bitmaps.might_hold(keys, "k", bitmaps.filter_of(again, "k", bits), bits, "met").where("met").select("k", "set_id")
+    met = materialize(met, "shared_keys")
+    hubs = met.groupBy("k").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("top"))
     # Written first, so that the join reads plain shuffles, which adaptive execution splits where a key is hot.
-    shared = materialize(ends.where(F.col("hub") < F.col("top")).select("k", "hub"), "shared_keys")
-    # Most keys belong to one set only; a filter of bounded size keeps them out of the second shuffle.
-    bits = bitmaps.filter_bits(shared.count())
-    met = bitmaps.might_hold(keys, "k", bitmaps.filter_of(shared, "k", bits), bits, "met").where("met")
-    meetings = met.join(shared, "k").where(F.col("set_id") != F.col("hub")).select(F.col("set_id").alias("a"), F.col("hub").alias("b"))
+    hubs = materialize(hubs.where(F.col("hub") < F.col("top")).select("k", "hub"), "key_hubs")
+    meetings = met.join(hubs, "k").where(F.col("set_id") != F.col("hub")).select(F.col("set_id").alias("a"), F.col("hub").alias("b"))
     families = connected_components(meetings)
     families = families.union(families.select("component", "component").distinct())
     # One text stands for all that have the same set.
