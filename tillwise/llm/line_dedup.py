@@ -1,18 +1,19 @@
-"""Drop lines that nearly repeat anywhere in a corpus, with SQL functions only.
+"""Drop lines that nearly repeat anywhere in a corpus.
 
-Each line is the set of its five-character shingles, one from every position.
-MinHash signatures of the sets are cut into bands, and lines that agree on a
-band share a bucket. Within a bucket every line is compared with every other
-one, unless both are known to be connected already; the exact Jaccard index
-of their sets decides. Linked lines form components, and the first line of
-each stays: that of the smallest document id, then the earliest.
+Each distinct line is the set of its five-character shingles, one from every
+position. MinHash signatures of the sets are cut into bands, and lines that
+agree on a band share a bucket. The exact Jaccard index decides which lines of
+a bucket are linked. Linked lines form components, and the first line of each
+stays: that of the smallest document id, then the earliest.
 
-So that groups of copies do not cost one comparison per pair, all lines of a
-bucket first meet one of them, twice. What is not connected then is compared
-in pieces, each with itself and with every other piece.
+Every value of a signature comes from a hash function of its own, so with
+twelve bands of four values, lines at the wanted likeness of 0.8 share a
+bucket with a probability of 0.998, however short they are.
 
-With twelve bands of four values, lines at the wanted likeness of 0.8 agree
-on a band with a probability of 0.998.
+Buckets that hold the same lines are compared once. Within a bucket, lines
+that are known to be connected are not compared again, so a group of copies
+costs one comparison per copy. Very large buckets are cut into pieces, each
+compared with itself and with every other piece.
 
 Rules: blank lines always stay. A line of up to five characters is a single
 shingle, so it goes only if it is repeated as it is, but for case. Null texts
@@ -23,11 +24,17 @@ gives an empty table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm import bitmaps
 from tillwise.llm.components import connected_components
+from tillwise.llm.words import mix
+from tillwise.runtime import ship_package
 from tillwise.sources.tables import materialize
 
 #: Characters of a shingle.
@@ -35,129 +42,198 @@ WIDTH = 5
 #: Linked lines share this share of their shingles, in percent.
 PERCENT = 80
 BANDS, BAND_VALUES = 12, 4
-#: Rounds in which all lines of a bucket meet one of them.
-STARS = 2
-#: Lines and characters of a piece; two pieces are compared at a time.
-PIECE_LINES, PIECE_CHARS = 64, 1_000_000
-# Points on the ring of hashes are those whose lower bits are all zero.
-_LOWER = (1 << 58) - 1
-_POINTS = [k << 58 for k in range(-32, 32) if k % 4]
-
-
-def _with(value: Column, use) -> Column:
-    """``use(value)``, with the value computed once however often it is used."""
-    return F.transform(F.array(value), use)[0]
-
-
-def shingles(line: Column) -> Column:
-    """The hashed shingles of a line in lower case, one per position."""
-    # Two bytes per character make every shingle a slice at a known place.
-    size = 2 * WIDTH
-
-    def cut(body: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(body) - (size - 1)), F.lit(2))
-        return F.transform(starts, lambda i: F.xxhash64(F.substring(body, i, F.lit(size))))
-
-    return _with(F.encode(F.lower(line), "UTF-16BE"), cut)
-
-
-def band_keys(hashes: Column) -> Column:
-    """One hash per band of the MinHash signature.
-
-    Hashes lie on a ring. Each value of the signature is the first one from
-    a fixed point on, so two sets agree on it with their Jaccard index as
-    probability. Hashes and points are sorted together once.
+#: Lines and characters of a piece of a bucket; two pieces are compared at a time.
+PIECE_LINES, PIECE_CHARS = 20_000, 4_000_000
+#: Characters treated at once; a longer line is still treated whole.
+RUN_CHARS = 1 << 20
+# Line numbers within a run take the upper 16 bits of a key, hashes the rest.
+_RUN_LINES, _HASH_BITS = (1 << 16) - 1, np.uint64(48)
+_SKETCH_WORDS = 8
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+_rng = np.random.Generator(np.random.PCG64(48))
+_FLIPS, _FACTORS = (_rng.integers(0, 2**32, (BANDS, BAND_VALUES), dtype=np.uint32) for _ in range(2))
+_FACTORS |= np.uint32(1)
+
+
+def shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed shingles of all lines, one after the other, and where those of each line begin."""
+    sizes = np.array([len(line) for line in lines]) + WIDTH - 1
+    gap = "\0" * (WIDTH - 1)
+    codes = np.frombuffer((gap.join(lines) + gap).encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
+    count = len(codes) - WIDTH + 1
+    values = codes[:count].copy()
+    for i in range(1, WIDTH):
+        values = values * _STEP + codes[i : i + count]
+    kept = np.maximum(sizes - 2 * (WIDTH - 1), 1)
+    place = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return mix(values[(place < np.repeat(kept, sizes))[:count]]), np.cumsum(kept) - kept
+
+
+def band_keys(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """One key per line and band of its MinHash signature."""
+    short, keys = (hashes >> np.uint64(32)).astype(np.uint32), np.empty((len(starts), BANDS), dtype=np.uint64)
+    for band in range(BANDS):
+        key = np.full(len(starts), band, dtype=np.uint64)
+        for flip, factor in zip(_FLIPS[band], _FACTORS[band]):
+            key = mix(key * _STEP + np.minimum.reduceat((short ^ flip) * factor, starts))
+        keys[:, band] = key
+    return keys
+
+
+def _runs(sizes: np.ndarray) -> Iterator[slice]:
+    """Cut rows into runs of limited length and number."""
+    ends, first = np.cumsum(sizes), 0
+    while first < len(sizes):
+        last = int(np.searchsorted(ends, ends[first] - sizes[first] + RUN_CHARS, side="right"))
+        last = min(max(last, first + 1), first + _RUN_LINES)
+        yield slice(first, last)
+        first = last
+
+
+def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lines = batch.column(1).to_pylist()
+        sizes = np.array([len(line) for line in lines], dtype=np.int64)
+        for run in _runs(sizes):
+            keys = band_keys(*shingles(lines[run])).view(np.int64)
+            bands = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), keys.ravel())
+            rows = batch.slice(run.start, len(keys))
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(sizes[run]), bands], names=["h", "line", "size", "bands"])
+
+
+def _slices(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places of several slices of an array, one after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
+def spanning_links(lines: list[str], bucket: np.ndarray, side: np.ndarray) -> np.ndarray:
+    """Pairs of linked lines that connect all lines of a bucket which are connected by links.
+
+    ``bucket`` is sorted. Lines of the same ``side`` are compared only where
+    it is negative. In each turn, one line of every bucket is compared with
+    those not connected yet: first lines that have just been linked, then any.
     """
-    is_point = lambda x: x.bitwiseAND(F.lit(_LOWER)) == 0
-
-    def after_points(ring: Column) -> Column:
-        return F.filter(ring, lambda x, i: is_point(F.get(ring, i - 1)))
-
-    def keys(found: Column) -> Column:
-        # Where a point follows directly, the next hash behind it counts.
-        values = F.transform(found, lambda x, i: F.when(is_point(x), F.get(F.filter(F.slice(found, i + 2, F.lit(len(_POINTS))), lambda y: ~is_point(y)), F.lit(0))).otherwise(x))
-        return _with(values, lambda v: F.array(*[F.xxhash64(F.lit(b), *[v[b + BANDS * i] for i in range(BAND_VALUES)]) for b in range(BANDS)]))
-
-    ring = _with(hashes, lambda x: F.concat(F.sort_array(F.concat(x, F.array(*map(F.lit, _POINTS)))), F.array(F.array_min(x))))
-    return _with(_with(ring, after_points), keys)
+    hashes, starts = shingles(lines)
+    count = len(lines)
+    owner = np.repeat(np.arange(count, dtype=np.uint64), np.diff(starts, append=len(hashes)))
+    keys = np.unique((owner << _HASH_BITS) | (hashes >> np.uint64(16)))
+    cells = keys & np.uint64((1 << 48) - 1)
+    starts = np.searchsorted(keys, np.arange(count, dtype=np.uint64) << _HASH_BITS)
+    sizes = np.diff(starts, append=len(keys))
+    # Whether an odd number of shingles fell on each bit; differing bits never outnumber differing shingles.
+    word, bit = (cells >> np.uint64(6)) % np.uint64(_SKETCH_WORDS), np.uint64(1) << (cells & np.uint64(63))
+    sketch = np.stack([np.bitwise_xor.reduceat(np.where(word == w, bit, np.uint64(0)), starts) for w in range(_SKETCH_WORDS)], axis=1)
+
+    def linked(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        ones, rank = np.unique(a, return_inverse=True)
+        pool = (np.repeat(np.arange(len(ones), dtype=np.uint64), sizes[ones]) << _HASH_BITS) | cells[_slices(starts[ones], sizes[ones])]
+        asked = (np.repeat(rank.astype(np.uint64), sizes[b]) << _HASH_BITS) | cells[_slices(starts[b], sizes[b])]
+        same = pool[np.minimum(np.searchsorted(pool, asked), len(pool) - 1)] == asked
+        shared = np.add.reduceat(same.astype(np.int64), np.cumsum(sizes[b]) - sizes[b])
+        return 100 * shared >= PERCENT * (sizes[a] + sizes[b] - shared)
+
+    waiting, found, live = np.ones(count, dtype=bool), [], np.arange(count)
+    while len(live):
+        heads = np.flatnonzero(np.diff(bucket[live], prepend=bucket[live[0]] - 1))
+        lines_of = np.diff(heads, append=len(live))
+        one = np.minimum.reduceat(live + count * waiting[live], heads) % count
+        waiting[one] = False
+        a = np.repeat(one, lines_of)
+        open_ = waiting[live] & ((side[live] != side[a]) | (side[live] < 0))
+        open_ &= 100 * np.minimum(sizes[live], sizes[a]) >= PERCENT * np.maximum(sizes[live], sizes[a])
+        a, b = a[open_], live[open_]
+        apart = np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=1)
+        near = apart * (100 + PERCENT) <= (sizes[a] + sizes[b]) * (100 - PERCENT)
+        a, b = a[near], b[near]
+        if len(a):
+            hit = linked(a, b)
+            found.append(np.stack([a[hit], b[hit]], axis=1))
+            waiting[b[hit]] = False
+        # A line leaves after its turn, a bucket once none of its lines waits.
+        stays = np.repeat(np.logical_or.reduceat(waiting[live], heads), lines_of)
+        stays &= live != np.repeat(one, lines_of)
+        live = live[stays]
+    return np.concatenate(found) if found else np.zeros((0, 2), dtype=np.int64)
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links within buckets; the rows of a bucket follow each other."""
+
+    def links(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        names = rows.column("bucket").to_numpy()
+        heads = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]]))
+        bucket = np.repeat(np.arange(len(heads)), np.diff(heads, append=len(names)))
+        ids, side, lines = rows.column("h").to_numpy(), rows.column("side").to_numpy(), rows.column("line").to_pylist()
+        chars = np.add.reduceat(np.array([len(line) for line in lines]), heads)
+        ends, first = [*heads[1:].tolist(), len(names)], 0
+        while first < len(heads):
+            last, held = first + 1, chars[first]
+            while last < len(heads) and held + chars[last] <= RUN_CHARS and ends[last] - heads[first] <= _RUN_LINES:
+                held += chars[last]
+                last += 1
+            part = slice(int(heads[first]), ends[last - 1])
+            ends_of = ids[part][spanning_links(lines[part], bucket[part], side[part])]
+            yield pa.RecordBatch.from_arrays([pa.array(ends_of[:, 0]), pa.array(ends_of[:, 1])], names=["a", "b"])
+            first = last
+
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size < 4 * RUN_CHARS:
+            continue
+        rows = pa.Table.from_batches(held)
+        names = rows.column("bucket").to_numpy()
+        # The last bucket may go on in the next batch.
+        whole = int(np.flatnonzero(names != names[-1])[-1]) + 1 if names[0] != names[-1] else 0
+        if whole:
+            yield from links(rows.slice(0, whole))
+        held, size = rows.slice(whole).to_batches(), 0
+    if sum(len(b) for b in held):
+        yield from links(pa.Table.from_batches(held))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every line that is not blank: document, place and text."""
+    """Every line that is not blank: document, place, text in lower case and its hash."""
     split = docs.where(F.col("id").isNotNull() & F.col("t").isNotNull()).select("id", F.posexplode(F.split("t", "\n")).alias("place", "line"))
-    return split.where(F.col("line").rlike(r"\S"))
-
-
-def _alike(x: Column, y: Column) -> Column:
-    """Whether two sets are linked; sizes alone rule out many."""
-    a, b = F.size(x), F.size(y)
-    fits = F.least(a, b) * 100 >= F.greatest(a, b) * PERCENT
-    return fits & _with(F.size(F.array_intersect(x, y)), lambda shared: shared * 100 >= (a + b - shared) * PERCENT)
-
-
-def _star_links(met: DataFrame, texts: DataFrame, turn: int) -> DataFrame:
-    """Links between the lines of each bucket and one of them, another one each turn."""
-    hubs = materialize(met.groupBy("band").agg(F.min_by("h", F.xxhash64("h", F.lit(turn))).alias("hub")), "line_hubs")
-    pairs = met.join(hubs, "band").where(F.col("h") != F.col("hub")).select(F.least("h", "hub").alias("a"), F.greatest("h", "hub").alias("b")).distinct()
-    both = pairs.join(texts.select(F.col("h").alias("a"), F.col("line").alias("x")), "a").join(texts.select(F.col("h").alias("b"), F.col("line").alias("y")), "b")
-    sets = F.struct(F.array_distinct(shingles(F.col("x"))).alias("x"), F.array_distinct(shingles(F.col("y"))).alias("y"))
-    return materialize(both.where(_with(sets, lambda s: _alike(s["x"], s["y"]))).select("a", "b"), "line_links")
-
+    return split.where(F.col("line").rlike(r"\S")).withColumn("line", F.lower("line")).withColumn("h", F.xxhash64("line"))
 
-def _unsettled(met: DataFrame, links: DataFrame) -> DataFrame:
-    """The buckets whose lines are not all connected, with each line's component as ``part``."""
-    parts = connected_components(links).withColumnRenamed("node", "h")
-    known = materialize(met.select("band", "h").join(parts, "h", "left").select("band", "h", F.coalesce("component", "h").alias("part")), "line_buckets")
-    sums = known.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count(F.lit(1)).alias("lines"), F.bit_xor("h").alias("all"))
-    # Two lines have met by now; buckets with the same lines are needed once.
-    apart = sums.where((F.col("low") < F.col("high")) & (F.col("lines") > 2)).groupBy("all", "lines", "low", "high").agg(F.min("band").alias("band"))
-    return materialize(known.join(materialize(apart.select("band"), "open_buckets"), "band"), "open_lines")
 
-
-def _piece_links(met: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links between all lines of a bucket that are in different components."""
-    held = materialize(met.join(texts, "h"), "bucket_texts")
-    sizes = held.groupBy("band").agg(F.greatest(F.count(F.lit(1)) / PIECE_LINES, F.sum(F.length("line")) / PIECE_CHARS).alias("size"))
-    split = materialize(sizes.select("band", F.ceil("size").cast("int").alias("pieces")), "bucket_pieces")
-    dealt = held.join(split, "band").withColumn("piece", F.pmod(F.xxhash64("h"), F.col("pieces")).cast("int"))
+def _line_links(lines: DataFrame) -> DataFrame:
+    """Links (``a`` and ``b``, hashes of lines) that connect all lines of each component."""
+    distinct = lines.groupBy("h").agg(F.first("line").alias("line"))
+    signed = materialize(distinct.mapInArrow(_sign, "h long, line string, size long, bands array<long>"), "line_signatures")
+    banded = signed.select(F.explode("bands").alias("band"), "h", "size")
+    # Most bands belong to one line only; a filter of bounded size keeps them out of the later shuffles.
+    shared = materialize(banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("band"), "shared_bands")
+    bits = bitmaps.filter_bits(shared.count())
+    met = bitmaps.might_hold(banded, "band", bitmaps.filter_of(shared, "band", bits), bits, "met").where("met")
+    buckets = met.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.bit_xor("h").alias("all"), F.min("h").alias("low"), F.sum("size").alias("chars"))
+    # Near copies agree on many bands; of the buckets with the same lines one is enough.
+    needed = buckets.where(F.col("n") > 1).groupBy("all", "low", "n", "chars").agg(F.min("band").alias("band"))
+    pieces = F.ceil(F.greatest(F.col("n") / PIECE_LINES, F.col("chars") / PIECE_CHARS)).cast("int")
+    needed = materialize(needed.select("band", F.least(pieces, F.col("n")).cast("int").alias("pieces")), "line_buckets")
+    bits = bitmaps.filter_bits(needed.count())
+    texts = signed.select(F.explode("bands").alias("band"), "h", "line")
+    texts = bitmaps.might_hold(texts, "band", bitmaps.filter_of(needed, "band", bits), bits, "met").where("met").drop("met")
+    dealt = texts.join(needed, "band").withColumn("piece", F.pmod(F.xxhash64("h"), F.col("pieces")).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
-    pair = [F.least("piece", "other").alias("left"), F.greatest("piece", "other").alias("right")]
-    groups = dealt.groupBy("band", *pair).agg(F.collect_list(F.struct("h", "part", "piece", "line")).alias("rows"))
-    sets = F.transform("rows", lambda r: F.struct(r["h"].alias("h"), r["part"].alias("part"), r["piece"].alias("piece"), F.array_distinct(shingles(r["line"])).alias("set")))
-
-    def links(rows: Column) -> Column:
-        def partners(x: Column) -> Column:
-            meets = lambda y: (x["part"] < y["part"]) & ((F.col("left") == F.col("right")) | (x["piece"] != y["piece"])) & _alike(x["set"], y["set"])
-            return F.transform(F.filter(rows, meets), lambda y: F.struct(x["h"].alias("a"), y["h"].alias("b")))
-
-        return F.flatten(F.transform(rows, partners))
-
-    return materialize(groups.select(F.explode(_with(sets, links)).alias("link")).select("link.a", "link.b").distinct(), "line_links")
+    pair = F.xxhash64("band", F.least("piece", "other"), F.greatest("piece", "other"))
+    dealt = dealt.select(
+        F.when(F.col("pieces") == 1, F.col("band")).otherwise(pair).alias("bucket"),
+        "h",
+        F.when(F.col("piece") == F.col("other"), -1).otherwise(F.col("piece")).alias("side"),
+        "line",
+    )
+    return materialize(dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_compare, "a long, b long"), "line_links")
 
 
 def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """The lines to drop: ``id`` and ``place`` (from 0) of every line that is not the first of its component."""
-    plain = docs.select(F.col(key).alias("id"), F.col(text).alias("t"))
-    signed = materialize(_lines(plain).select("id", "place", F.xxhash64("line").alias("h"), band_keys(shingles(F.col("line"))).alias("bands")), "line_signatures")
-    banded = signed.select(F.explode("bands").alias("band"), "h")
-    ends = banded.groupBy("band").agg(F.min("h").alias("low"), F.max("h").alias("high"))
-    shared = materialize(ends.where(F.col("low") < F.col("high")).select("band"), "shared_bands")
-    # Most bands belong to one line only; a filter of bounded size keeps them out of the second shuffle.
-    bits = bitmaps.filter_bits(shared.count())
-    maybe = bitmaps.might_hold(banded, "band", bitmaps.filter_of(shared, "band", bits), bits, "met").where("met").select("band", "h")
-    met = materialize(maybe.distinct().join(shared, "band"), "line_buckets")
-    # Texts are read again for the lines that met others.
-    ends = met.select("h").distinct()
-    bits = bitmaps.filter_bits(ends.count())
-    near = bitmaps.might_hold(_lines(plain).select("line", F.xxhash64("line").alias("h")), "h", bitmaps.filter_of(ends, "h", bits), bits, "near")
-    texts = materialize(near.where("near").groupBy("h").agg(F.first("line").alias("line")), "line_texts")
-    links, rest = _star_links(met, texts, 0), met
-    for turn in range(1, STARS):
-        rest = _unsettled(rest, links)
-        links = links.union(_star_links(rest, texts, turn))
-    links = links.union(_piece_links(_unsettled(rest, links), texts))
-    parts = connected_components(links).withColumnRenamed("node", "h")
-    owned = materialize(signed.select("id", "place", "h").join(parts, "h", "left").select("id", "place", F.coalesce("component", "h").alias("part")), "line_parts")
+    ship_package(docs.sparkSession)
+    lines = _lines(docs.select(F.col(key).alias("id"), F.col(text).alias("t")))
+    parts = connected_components(_line_links(lines)).withColumnRenamed("node", "h")
+    owned = materialize(lines.select("id", "place", "h").join(parts, "h", "left").select("id", "place", F.coalesce("component", "h").alias("part")), "line_parts")
     firsts = owned.groupBy("part").agg(F.min(F.struct("id", "place")).alias("first"), F.count(F.lit(1)).alias("size"))
     repeated = materialize(firsts.where(F.col("size") > 1).select("part", "first"), "repeated_lines")
     return owned.join(repeated, "part").where(F.struct("id", "place") != F.col("first")).select("id", "place").distinct()
