@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from tillwise.llm.line_dedup import band_keys, drop_repeated_lines, shingles, spanning_links
+from tillwise.llm.line_dedup import band_keys, drop_repeated_lines, shingles, text_links
 
 rng = random.Random(11)
 
@@ -42,10 +42,10 @@ def test_links_connect_what_all_pairs_connect():
     pairs = [(i, j) for i in range(len(lines)) for j in range(i) if bucket[i] == bucket[j]]
     wanted = [p for p in pairs if likeness(lines[p[0]], lines[p[1]]) >= 0.8]
     alone = np.full(len(lines), -1)
-    assert components(len(lines), spanning_links(lines, bucket, alone)) == components(len(lines), wanted)
+    assert components(len(lines), text_links(lines, bucket, alone)) == components(len(lines), wanted)
     side = np.arange(len(lines)) % 2
     across = [p for p in wanted if side[p[0]] != side[p[1]]]
-    assert components(len(lines), spanning_links(lines, bucket, side)) == components(len(lines), across)
+    assert components(len(lines), text_links(lines, bucket, side)) == components(len(lines), across)
 
 
 def test_short_lines_at_the_limit_share_a_bucket():
