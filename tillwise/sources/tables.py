@@ -140,12 +140,12 @@ def try_read_parquet(spark: SparkSession, path: str, **options: str) -> DataFram
         raise
 
 
-def materialize(df: DataFrame, label: str = "materialized") -> DataFrame:
+def materialize(df: DataFrame, label: str = "materialized", compression: str = "snappy") -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared work area and read it back.
 
     This cuts the lineage: later jobs read the written files instead of
     recomputing the plan, and a lost executor does not rerun upstream stages.
     """
     path = fresh_dir(df.sparkSession, label)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(path, compression=compression)
     return df.sparkSession.read.parquet(path)
