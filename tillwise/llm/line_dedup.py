@@ -253,7 +253,7 @@ def _held(rows: DataFrame, name: str, table: DataFrame) -> DataFrame:
 def _line_links(lines: DataFrame) -> DataFrame:
     """Links (``a`` and ``b``, hashes of lines) that connect all lines of each component."""
     distinct = lines.groupBy("h").agg(F.first("line").alias("line"))
-    signed = materialize(distinct.mapInArrow(_sign, "h long, line string, n long, sketch binary, bands array<long>"), "line_signatures")
+    signed = materialize(distinct.mapInArrow(_sign, "h long, line string, n long, sketch binary, bands array<long>"), "line_signatures", "zstd")
     banded = signed.select(F.explode("bands").alias("band"), "h", "n")
     shared = materialize(banded.groupBy("band").agg(F.count(F.lit(1)).alias("lines")).where(F.col("lines") > 1).select("band"), "shared_bands")
     bits = bitmaps.filter_bits(shared.count())
