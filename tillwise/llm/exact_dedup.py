@@ -41,7 +41,10 @@ def find_exact_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_i
     checked = bitmaps.might_hold(prints, "h", bitmaps.filter_of_repeated(prints, "h", bits), bits, "again")
     suspects = checked.where("again")
     groups = suspects.groupBy("sha").agg(F.max(F.struct("n", F.bitwise_not("id").alias("low"))).alias("best"), F.count(F.lit(1)).alias("size"))
-    compared = suspects.join(groups, "sha").select("id", F.bitwise_not("best.low").alias("keep_id"), "size", "sha")
+    # Groups are written before they are joined: only a join of freshly dealt rows can be split where one text has very many copies.
+    copied = materialize(groups.where(F.col("size") > 1), "copied_texts")
+    keep = F.when(F.col("size").isNull(), F.col("id")).otherwise(F.bitwise_not("best.low"))
+    compared = suspects.join(copied, "sha", "left").select("id", keep.alias("keep_id"), F.coalesce("size", F.lit(1).cast("long")).alias("size"), "sha")
     alone = checked.where(~F.col("again")).select("id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("size"), "sha")
     return alone.union(compared).select(
         F.col("id").alias(key),

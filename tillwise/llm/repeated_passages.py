@@ -1,15 +1,17 @@
 """Remove passages that repeat across documents, by hashes of sentence runs.
 
-From every sentence on, and up to every sentence, the shortest run that is
-long enough to matter (at least two sentences and ``RUN_WORDS`` words, or one
-very long sentence) is hashed. The runs that end at a sentence cover the tail
-of a passage, where those that begin there reach into the text behind. Runs that occur more than once anywhere are repeated; the occurrence
-in the smallest document id, then the earliest, is the first. All sentences
+Every run of ``RUN_SENTENCES`` consecutive sentences is hashed, however short
+they are. So that passages of fewer, longer sentences are found too, the
+shortest run with at least two sentences and ``RUN_WORDS`` words, or one very
+long sentence, is hashed from every sentence on and up to every sentence. Runs
+that occur more than once anywhere are repeated; the occurrence in the
+smallest document id, then the earliest, is the first. All sentences
 that a later occurrence covers are removed. As a run depends only on its own
 sentences, the same passage gives the same hashes wherever it stands.
 
 Rules: null texts stay null and empty ones empty. White space and the case of
-ASCII letters do not matter for equality. Rows with a null id keep their
+letters do not matter for equality. A full stop ends a sentence only before
+white space, so numbers and addresses stay whole. Rows with a null id keep their
 text; rows that share an id count as one document. An empty table gives an
 empty table.
 """
@@ -28,17 +30,22 @@ from tillwise.llm import bitmaps
 from tillwise.runtime import ship_package
 from tillwise.sources.tables import materialize
 
+#: Sentences with words in a run that counts whatever its length.
+RUN_SENTENCES = 3
 #: Words that a run of at least two sentences must have.
 RUN_WORDS = 20
 #: A single sentence of so many words is a run by itself.
 LONG_SENTENCE = 40
 
-_SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?\n]+|$)")
+_SENTENCE_END = re.compile(r"(?:[.!?](?=\s|$)|\n)\s*")
 
 
 def sentences(text: str) -> list[tuple[int, int]]:
-    """Start and end of every sentence; together they cover the text."""
-    return [m.span() for m in _SENTENCE.finditer(text) if m.end() > m.start()]
+    """Start and end of every sentence; together they cover the text. White space belongs to the sentence before it."""
+    ends = [m.end() for m in _SENTENCE_END.finditer(text)]
+    if text and (not ends or ends[-1] < len(text)):
+        ends.append(len(text))
+    return list(zip([0, *ends], ends))
 
 
 def _shortest_runs(sizes: list[int]) -> Iterator[tuple[int, int]]:
@@ -61,7 +68,9 @@ def sentence_runs(text: str, spans: list[tuple[int, int]]) -> list[tuple[int, in
     """Every run as (first sentence, sentence after the last, hash), in the order of the text."""
     plain = [text[a:b].lower().split() for a, b in spans]
     joined, sizes = [" ".join(words) for words in plain], [len(words) for words in plain]
-    runs = {*_shortest_runs(sizes), *((len(sizes) - b, len(sizes) - a) for a, b in _shortest_runs(sizes[::-1]))}
+    filled = [i for i, size in enumerate(sizes) if size]
+    runs = {(a, b + 1) for a, b in zip(filled, filled[RUN_SENTENCES - 1 :])}
+    runs |= {*_shortest_runs(sizes), *((len(sizes) - b, len(sizes) - a) for a, b in _shortest_runs(sizes[::-1]))}
     return [(a, b, xxhash.xxh3_64_intdigest(" ".join(joined[a:b])) - (1 << 63)) for a, b in sorted(runs)]
 
 
