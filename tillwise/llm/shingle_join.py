@@ -30,7 +30,7 @@ from math import ceil, comb, exp, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm import bitmaps
@@ -43,7 +43,9 @@ from tillwise.sources.tables import materialize
 LIST_ENTRY_COST = 64
 #: Shingles compared in one task; larger families are cut into pieces that are compared pair by pair.
 TASK_SHINGLES = 8_000_000
-_SKETCH_WORDS = 16
+#: Sketches compared in one task; larger families are cut likewise.
+TASK_SKETCHES = 20_000
+_SKETCH_WORDS = 64
 _SUBSET = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -183,9 +185,9 @@ def _fetch(width: int):
                 rows = batch.slice(at, 500)
                 sets = list(_sets(rows.column(1), width))
                 ids = np.array([_set_id(s) for s in sets], dtype=np.uint64).view(np.int64)
-                columns = [rows.column(0), rows.column(2), pa.array(ids), pa.array([s.tobytes() for s in sets], pa.binary())]
+                columns = [rows.column(0), pa.array(ids), pa.array([len(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())]
                 # Rows that share an id but not the text are not the ones asked for.
-                yield pa.RecordBatch.from_arrays(columns, names=["family", "wanted", "set_id", "shingles"]).filter(pa.array(ids == columns[1].to_numpy()))
+                yield pa.RecordBatch.from_arrays(columns, names=["family", "set_id", "n", "held"]).filter(pa.array(ids == rows.column(2).to_numpy()))
 
     return run
 
@@ -196,11 +198,12 @@ def _sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits((cells & 1).astype(np.uint8)).view(np.uint64)
 
 
-def spanning_links(sets: list[np.ndarray], side: np.ndarray | None, like: Likeness) -> list[tuple[int, int]]:
-    """Links that connect all sets which are connected by links (between the two sides only, if ``side`` is given)."""
-    sizes = np.array([len(s) for s in sets])
-    sketches = np.stack([_sketch(s) for s in sets])
-    waiting, found = np.arange(len(sets)), []
+def spanning_links(sizes: np.ndarray, sketches: np.ndarray, side: np.ndarray | None, like: Likeness, sets: list[np.ndarray] | None = None) -> list[tuple[int, int]]:
+    """Links that connect all sets which are connected by links (between the two sides only, if ``side`` is given).
+
+    Without ``sets``, two sets link unless their sizes or sketches rule it out.
+    """
+    waiting, found = np.arange(len(sizes)), []
     while len(waiting):
         queue, waiting = [int(waiting[0])], waiting[1:]
         while queue and len(waiting):
@@ -213,29 +216,70 @@ def spanning_links(sets: list[np.ndarray], side: np.ndarray | None, like: Likene
             at = at[apart <= like.difference(sizes[waiting[at]], sizes[one])]
             if not len(at):
                 continue
-            others = waiting[at]
-            pool = np.concatenate([sets[i] for i in others])
-            place = np.minimum(np.searchsorted(sets[one], pool), sizes[one] - 1)
-            shared = np.add.reduceat((sets[one][place] == pool).astype(np.int64), np.cumsum(sizes[others]) - sizes[others])
-            linked = like.links(shared, sizes[others], sizes[one])
+            others, linked = waiting[at], np.ones(len(at), dtype=bool)
+            if sets is not None:
+                pool = np.concatenate([sets[i] for i in others])
+                place = np.minimum(np.searchsorted(sets[one], pool), sizes[one] - 1)
+                shared = np.add.reduceat((sets[one][place] == pool).astype(np.int64), np.cumsum(sizes[others]) - sizes[others])
+                linked = like.links(shared, sizes[others], sizes[one])
             found += [(one, int(i)) for i in others[linked]]
             queue += others[linked].tolist()
             waiting = np.delete(waiting, at[linked])
     return found
 
 
-def _compare(like: Likeness):
+def _sketches(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                rows = batch.slice(at, 500)
+                made = [(_set_id(s), _sketch(s).tobytes()) for s in _sets(rows.column(1), width)]
+                ids = np.array([m[0] for m in made], dtype=np.uint64).view(np.int64)
+                yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(ids), pa.array([m[1] for m in made], pa.binary())], names=["id", "set_id", "sketch"])
+
+    return run
+
+
+def _compare(like: Likeness, exact: bool):
+    """Links within a family, by the sets' shingles or, if not ``exact``, all that sketches leave possible."""
+
     def run(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         left, right = key[1].as_py(), key[2].as_py()
         ids, piece = table.column("set_id").to_numpy(), table.column("piece").to_numpy()
-        sets = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for chunk in table.column("shingles").chunks for x in chunk]
-        links = spanning_links(sets, None if left == right else piece, like)
+        values = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for chunk in table.column("held").chunks for x in chunk]
+        sketches = np.stack([_sketch(v) for v in values] if exact else values)
+        links = spanning_links(table.column("n").to_numpy(), sketches, None if left == right else piece, like, values if exact else None)
         ends = np.array(links, dtype=np.int64).reshape(-1, 2)
         return pa.table({"a": ids[ends[:, 0]], "b": ids[ends[:, 1]]})
 
     return run
 
 
+def _links(sets: DataFrame, members: DataFrame, weight: Column, limit: int, like: Likeness, exact: bool) -> DataFrame:
+    """Links among ``sets`` (family, set_id, n, held); families of more than ``limit`` by ``weight`` are compared in pieces."""
+    weights = members.groupBy("family").agg(F.sum(weight).alias("weight"))
+    pieces = F.when(F.col("weight") > limit, (F.col("weight") / F.lit(limit // 2)).cast("int") + 1).otherwise(1)
+    dealt = sets.join(weights.select("family", pieces.alias("pieces")), "family")
+    dealt = dealt.withColumn("piece", F.pmod(F.xxhash64("set_id"), F.col("pieces")).cast("int"))
+    # Every piece meets itself and each other piece once.
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))).select(
+        "family", F.least("piece", "other").alias("left"), F.greatest("piece", "other").alias("right"), "set_id", "n", "held", "piece"
+    )
+    return dealt.groupBy("family", "left", "right").applyInArrow(_compare(like, exact), "a long, b long")
+
+
+def _texts_of(members: DataFrame, plain: DataFrame) -> DataFrame:
+    """The rows of ``plain`` with a member's id, and few others: a filter of bounded size keeps the rest out of shuffles."""
+    bits = bitmaps.filter_bits(members.count())
+    held = bitmaps.filter_of(members.select(F.xxhash64("id").alias("h")), "h", bits)
+    return bitmaps.might_hold(plain.where(F.col("id").isNotNull()).withColumn("h", F.xxhash64("id")), "h", held, bits, "near").where("near").select("id", "t")
+
+
+def _with_heads(parts: DataFrame) -> DataFrame:
+    """Components as set_id and family, their smallest vertices included."""
+    return parts.union(parts.select("component", "component").distinct()).toDF("set_id", "family")
+
+
 def similar_components(docs: DataFrame, text: str = "text", key: str = "doc_id", like: Likeness = Likeness()) -> DataFrame:
     """One row per row of ``docs``: ``key``, ``n_shingles`` and ``component_id``, the smallest id reachable by links."""
     spark = docs.sparkSession
@@ -253,28 +297,18 @@ def similar_components(docs: DataFrame, text: str = "text", key: str = "doc_id",
     # Written first, so that the join reads plain shuffles, which adaptive execution splits where a key is hot.
     hubs = materialize(hubs.where(F.col("hub") < F.col("top")).select("k", "hub"), "key_hubs")
     meetings = met.join(hubs, "k").where(F.col("set_id") != F.col("hub")).select(F.col("set_id").alias("a"), F.col("hub").alias("b"))
-    families = connected_components(meetings)
-    families = families.union(families.select("component", "component").distinct())
+    families = _with_heads(connected_components(meetings))
     # One text stands for all that have the same set.
     first = index.where(F.col("id").isNotNull() & (F.col("n") > 0)).groupBy("set_id").agg(F.min("id").alias("id"), F.first("n").alias("n"))
-    members = materialize(
-        first.join(families.withColumnRenamed("node", "set_id"), "set_id").select("id", "set_id", "n", F.col("component").alias("family")), "families"
-    )
-    weights = members.groupBy("family").agg(F.sum("n").alias("shingles"))
-    pieces = (F.col("shingles") / F.lit(TASK_SHINGLES // 2)).cast("int") + F.when(F.col("shingles") > TASK_SHINGLES, 1).otherwise(0)
-    split = weights.select("family", F.when(F.col("shingles") > TASK_SHINGLES, pieces).otherwise(1).alias("pieces"))
-    # Only texts of families are fetched: a filter of bounded size keeps the others out of the shuffle.
-    bits = bitmaps.filter_bits(members.count())
-    near = bitmaps.might_hold(plain.where(F.col("id").isNotNull()).withColumn("h", F.xxhash64("id")), "h", bitmaps.filter_of(members.select(F.xxhash64("id").alias("h")), "h", bits), bits, "near")
-    texts = near.where("near").select("id", "t").join(members.select("id", "set_id", "family"), "id")
-    sets = texts.select("family", "t", F.col("set_id").alias("wanted")).mapInArrow(_fetch(like.width), "family long, wanted long, set_id long, shingles binary")
-    dealt = sets.join(split, "family").withColumn("piece", F.pmod(F.xxhash64("set_id"), F.col("pieces")).cast("int"))
-    # Every piece meets itself and each other piece once.
-    other = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
-    dealt = dealt.select("family", "set_id", "shingles", "piece", other.alias("other")).select(
-        "family", F.least("piece", "other").alias("left"), F.greatest("piece", "other").alias("right"), "set_id", "shingles", "piece"
-    )
-    links = dealt.groupBy("family", "left", "right").applyInArrow(_compare(like), "a long, b long")
+    members = materialize(first.join(families, "set_id").select("id", "set_id", "n", "family"), "families")
+    # Shared passages chain unlike texts together. Small sketches part most of them before any set is sent.
+    sketches = _texts_of(members, plain).mapInArrow(_sketches(like.width), "id long, set_id long, sketch binary")
+    sketched = sketches.join(members, ["id", "set_id"]).select("family", "set_id", "n", F.col("sketch").alias("held"))
+    likely = _with_heads(connected_components(_links(sketched, members, F.lit(1), TASK_SKETCHES, like, exact=False)))
+    members = materialize(members.drop("family").join(likely, "set_id"), "likely_families")
+    texts = _texts_of(members, plain).join(members, "id").select("family", "t", F.col("set_id").alias("wanted"))
+    sets = texts.mapInArrow(_fetch(like.width), "family long, set_id long, n long, held binary")
+    links = _links(sets, members, F.col("n"), TASK_SHINGLES, like, exact=True)
     parts = connected_components(links)
     rows = index.join(parts.withColumnRenamed("node", "set_id"), "set_id", "left").select("id", "n", F.coalesce("component", "set_id").alias("part"))
     linked = rows.where(F.col("n") > 0)
