@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillwise.operators import dimensional as dm
 from tillwise.operators import marts as mv
 from tillwise.operators import scoring as fr
+from tillwise.plans.model import RetailModel
 
 T0 = dt.datetime(2018, 9, 1)
 
@@ -99,6 +100,28 @@ def test_salted_join_equals_plain_join(spark):
     assert sorted(salted.collect()) == sorted(plain.select(*salted.columns).collect())
 
 
+def test_lookups_read_each_dimension_once_and_split_hot_keys(spark, sf001):
+    model = RetailModel(spark, sf001)
+    for facts in (model.fact_sales, model.fact_returns):
+        assert "explode" not in facts._jdf.queryExecution().optimizedPlan().toString()
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        left = spark.range(0, 40_000, 1, 8).selectExpr("id", "IF(id % 10 < 9, 'hot', CAST(id AS string)) AS k")
+        joined = dm.salted_join(left, left.select("k").distinct().withColumn("v", F.lit(1)), ["k"], "left", F.col("id"))
+        assert len(joined.collect()) == 40_000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def test_slow_moving_threshold_is_discrete_p25(spark):
     per_product = spark.createDataFrame(
         [(f"p{q}", f"n{q}", None, "West", float(q), q, 1, 0.0) for q in range(1, 9)],
