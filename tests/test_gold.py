@@ -122,6 +122,12 @@ def test_lookups_read_each_dimension_once_and_split_hot_keys(spark, sf001):
             spark.conf.unset(name)
 
 
+def test_slow_movers_compute_the_product_sales_once(spark, sf0001):
+    model = RetailModel(spark, sf0001)
+    for mart in (model.mv_slow_moving_products, mv.slow_moving_products_approx(model.fact_sales, model.dim_products, model.dim_customers)):
+        assert not [f for f in mart.inputFiles() if "raw_transactions" in f]
+
+
 def test_slow_moving_threshold_is_discrete_p25(spark):
     per_product = spark.createDataFrame(
         [(f"p{q}", f"n{q}", None, "West", float(q), q, 1, 0.0) for q in range(1, 9)],
