@@ -46,6 +46,7 @@ def broadcast_keys(spark, base: str, name: str, patch) -> list[set[str]]:
 
 
 JOBS = [
+    "sales_star",
     "top_refund_customers",
     "flagged_customers",
     "return_anomaly_scores",
