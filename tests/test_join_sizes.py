@@ -12,8 +12,8 @@ from tillwise.operators import marts, stats
 from tillwise.plans import jobs
 from tillwise.sources.tables import materialize
 
-#: Keys of tables that stay small: vendors, regions and the calendar.
-SMALL = {"vendor_id", "vendor_sk", "region", "order_date_sk", "return_date_sk", "entity"}
+#: Keys of tables that stay small: vendors, regions, the calendar, kinds of issues, thresholds and counts per partition.
+SMALL = {"vendor_id", "vendor_sk", "region", "order_date_sk", "return_date_sk", "entity", "affected_field", "issue_type", "metric", "_part"}
 
 
 class _Reached(Exception):
